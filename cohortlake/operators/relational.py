@@ -43,12 +43,12 @@ def full_join_prefer(preferred: DataFrame, fallback: DataFrame, keys: list[str],
 
     NULL keys never match, so such rows pass through alone.
     """
-    p = preferred.select(*keys, *[F.col(v).alias(f"_p_{v}") for v in values])
-    f = fallback.select(*keys, *[F.col(v).alias(f"_f_{v}") for v in values])
-    cond = reduce(lambda a, b: a & b, [p[k] == f[k] for k in keys])
+    p = preferred.select(*[F.col(k).alias(f"_pk_{k}") for k in keys], *[F.col(v).alias(f"_p_{v}") for v in values])
+    f = fallback.select(*[F.col(k).alias(f"_fk_{k}") for k in keys], *[F.col(v).alias(f"_f_{v}") for v in values])
+    cond = reduce(lambda a, b: a & b, [F.col(f"_pk_{k}") == F.col(f"_fk_{k}") for k in keys])
     joined = p.join(f, cond, "full")
     return joined.select(
-        *[F.coalesce(p[k], f[k]).alias(k) for k in keys],
+        *[F.coalesce(F.col(f"_pk_{k}"), F.col(f"_fk_{k}")).alias(k) for k in keys],
         *[F.coalesce(F.col(f"_p_{v}"), F.col(f"_f_{v}")).alias(v) for v in values],
     )
 
