@@ -62,5 +62,13 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return json.loads(rows[0][0])["current"]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through Hadoop's file system layer (local or remote stores)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
