@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import add_days, as_date, date_lit
+from cohortlake.operators.skew import hot_keys, salted_join
 from cohortlake.plans import defaults
 from cohortlake.plans.devices import device_attributes
 from cohortlake.sources.tables import read_table
@@ -37,8 +38,11 @@ def experiment_outcomes(events: DataFrame, as_of: dt.datetime = defaults.AS_OF,
                  .groupBy("device_vendor_id", "experiment_name", "variant_name")
                  .agg(F.min("event_time").alias("exp_start_at"), F.min("subscriber_id").alias("subscriber_id")))
     keys = ["device_vendor_id", "experiment_name", "variant_name"]
-    after = rows.select("device_vendor_id", "event_time", "event_date", "event_name") \
-        .join(exposures.select(*keys, "exp_start_at"), "device_vendor_id") \
+    devices = device_attributes(events, app)
+    # Every exposure of a device meets every later event of it; hot devices are spread over tasks.
+    after = salted_join(rows.select("device_vendor_id", "event_time", "event_date", "event_name"),
+                        exposures.select(*keys, "exp_start_at"), ["device_vendor_id"],
+                        hot_keys(devices, ["device_vendor_id"]), ["event_time", "event_name"]) \
         .where(F.col("event_time") > F.col("exp_start_at"))
     within30 = F.col("event_time") <= add_days(F.col("exp_start_at"), 30)
     activity = after.groupBy(*keys).agg(
@@ -46,8 +50,7 @@ def experiment_outcomes(events: DataFrame, as_of: dt.datetime = defaults.AS_OF,
         F.countDistinct(F.when(within30, F.col("event_date"))).alias("active_days_d30"),
         F.count(F.when(F.col("event_name").isin("edit_asset", "share_action"), 1)).alias("edit_and_share_total"),
         F.count(F.when(F.col("event_name") == "premium_purchase_success", 1)).alias("premium_purchase_success_total"))
-    devices = device_attributes(events, app).select("device_vendor_id", "installed_at", "country",
-                                                    "trial_started_at", "paid_started_at")
+    devices = devices.select("device_vendor_id", "installed_at", "country", "trial_started_at", "paid_started_at")
     act = activity.select(*[F.col(c).alias(f"_a_{c}") for c in activity.columns])
     # NULL variants are a group of their own, so the variant matches NULL-safely.
     cond = ((F.col("device_vendor_id") == F.col("_a_device_vendor_id"))

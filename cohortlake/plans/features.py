@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 from cohortlake.functions.dates import add_days, as_date, date_lit, ts_lit, week_start_sunday
 from cohortlake.functions.values import hash_unit
 from cohortlake.operators.relational import keep_group_max
+from cohortlake.operators.skew import hot_keys, salted_join
 from cohortlake.plans import defaults
 from cohortlake.plans.subscriptions import photo_ios_events, subscriber_products, subscription_events
 from cohortlake.sources.tables import read_table
@@ -136,13 +137,13 @@ def conversion_devices(events: DataFrame, app: str = "photo_ios") -> DataFrame:
     """Per device: install time and date, greatest ad id, and whether it paid within 30 days."""
     rows = events.where((F.col("app") == app) & F.col("device_vendor_id").isNotNull())
     first = rows.groupBy("device_vendor_id").agg(F.min("event_time").alias("installed_at"),
-                                                 F.max("idfa").alias("idfa"))
-    paid = rows.where(F.col("premium_status") == "active").join(first.select("device_vendor_id", "installed_at"),
-                                                                "device_vendor_id") \
+                                                 F.max("idfa").alias("idfa"), F.count(F.lit(1)).alias("_rows"))
+    paid = salted_join(rows.where(F.col("premium_status") == "active"), first.select("device_vendor_id", "installed_at"),
+                       ["device_vendor_id"], hot_keys(first, ["device_vendor_id"]), ["event_time"]) \
         .where(F.col("event_time") < add_days(F.col("installed_at"), 30)) \
         .select("device_vendor_id").distinct().withColumn("subscription_start_d30", F.lit(1))
     return first.join(paid, "device_vendor_id", "left").select(
-        "device_vendor_id", "installed_at", F.to_date("installed_at").alias("installed_date"), "idfa",
+        "device_vendor_id", "installed_at", F.to_date("installed_at").alias("installed_date"), "idfa", "_rows",
         F.coalesce(F.col("subscription_start_d30"), F.lit(0)).cast("int").alias("subscription_start_d30"))
 
 
@@ -153,7 +154,8 @@ def _device_days(events: DataFrame, devices: DataFrame, first_day: dt.date | Non
                         & (F.col("event_date") <= date_lit(last_day)))
     if first_day is not None:
         rows = rows.where(F.col("event_date") >= date_lit(first_day))
-    j = rows.join(devices.select("device_vendor_id", "installed_date"), "device_vendor_id")
+    j = salted_join(rows, devices.select("device_vendor_id", "installed_date"), ["device_vendor_id"],
+                    hot_keys(devices, ["device_vendor_id"]), ["event_time", "event_name"])
     age = F.datediff("event_date", "installed_date")
     j = j.where((age >= 0) & (age <= 30))
     days = j.groupBy("device_vendor_id", "event_date").agg(
