@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.session import checkpoint_root
+
 HOT_KEY_ROWS_CONF = "cohortlake.hotKeyRows"
 SALT_BUCKETS_CONF = "cohortlake.saltBuckets"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
@@ -38,6 +40,16 @@ def hot_keys(counts: DataFrame, keys: list[str], count_col: str = "_rows") -> Da
     return counts.where(F.col(count_col) > threshold).select(*keys)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a per-key fact table once to the checkpoint folder and read it back.
+
+    The fact table feeds both the hot-key list and the join; without this,
+    each use would rescan the events it was aggregated from.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFrame,
                 salt_cols: list[str], how: str = "inner") -> DataFrame:
     """Join ``big`` to ``small`` on ``keys``, spreading each key of ``hot`` over several tasks.

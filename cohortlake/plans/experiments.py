@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import add_days, as_date, date_lit
-from cohortlake.operators.skew import hot_keys, salted_join
+from cohortlake.operators.skew import hot_keys, materialize, salted_join
 from cohortlake.plans import defaults
 from cohortlake.plans.devices import device_attributes
 from cohortlake.sources.tables import read_table
@@ -38,7 +38,7 @@ def experiment_outcomes(events: DataFrame, as_of: dt.datetime = defaults.AS_OF,
                  .groupBy("device_vendor_id", "experiment_name", "variant_name")
                  .agg(F.min("event_time").alias("exp_start_at"), F.min("subscriber_id").alias("subscriber_id")))
     keys = ["device_vendor_id", "experiment_name", "variant_name"]
-    devices = device_attributes(events, app)
+    devices = materialize(device_attributes(events, app))
     # Every exposure of a device meets every later event of it; hot devices are spread over tasks.
     after = salted_join(rows.select("device_vendor_id", "event_time", "event_date", "event_name"),
                         exposures.select(*keys, "exp_start_at"), ["device_vendor_id"],

@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from cohortlake.functions.dates import add_days, as_date, date_lit, ts_lit, week_start_sunday
 from cohortlake.functions.values import hash_unit
 from cohortlake.operators.relational import keep_group_max
-from cohortlake.operators.skew import hot_keys, salted_join
+from cohortlake.operators.skew import hot_keys, materialize, salted_join
 from cohortlake.plans import defaults
 from cohortlake.plans.subscriptions import photo_ios_events, subscriber_products, subscription_events
 from cohortlake.sources.tables import read_table
@@ -136,8 +136,8 @@ def _count_expr(spec):
 def conversion_devices(events: DataFrame, app: str = "photo_ios") -> DataFrame:
     """Per device: install time and date, greatest ad id, and whether it paid within 30 days."""
     rows = events.where((F.col("app") == app) & F.col("device_vendor_id").isNotNull())
-    first = rows.groupBy("device_vendor_id").agg(F.min("event_time").alias("installed_at"),
-                                                 F.max("idfa").alias("idfa"), F.count(F.lit(1)).alias("_rows"))
+    first = materialize(rows.groupBy("device_vendor_id").agg(
+        F.min("event_time").alias("installed_at"), F.max("idfa").alias("idfa"), F.count(F.lit(1)).alias("_rows")))
     paid = salted_join(rows.where(F.col("premium_status") == "active"), first.select("device_vendor_id", "installed_at"),
                        ["device_vendor_id"], hot_keys(first, ["device_vendor_id"]), ["event_time"]) \
         .where(F.col("event_time") < add_days(F.col("installed_at"), 30)) \
