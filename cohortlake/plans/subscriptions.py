@@ -524,3 +524,39 @@ select subscriber_id, event_name, event_time, revenue_usd, transaction_id, last_
                                 and b.payment_count <= a.payment_count) as varchar) as sub_activation_id
 from a
 """
+
+
+def cohort_ltv_curve(products: DataFrame, months: int = 24) -> DataFrame:
+    """Mean cumulative revenue per subscriber by first-revenue month, product and months since then.
+
+    Reads the per-product revenue curves; a cell only counts subscribers whose
+    month N has matured (immature months are NULL there and drop out).
+    """
+    paying = products.where(F.col("first_revenue_at").isNotNull())
+    cells = F.array(*[F.struct(F.lit(n).alias("month_number"), F.col(f"revenue_m{n}").alias("revenue"))
+                      for n in range(1, months + 1)])
+    long = paying.select(trunc_grain(F.col("first_revenue_at"), "month").alias("cohort_month"), "product_type",
+                         F.inline(cells)).where(F.col("revenue").isNotNull())
+    return long.groupBy("cohort_month", "product_type", "month_number").agg(
+        F.count(F.lit(1)).alias("subscribers"), F.avg("revenue").alias("mean_cumulative_revenue"),
+        F.sum("revenue").alias("total_revenue"))
+
+
+def cohort_ltv_curve_job(spark: SparkSession, base: str) -> DataFrame:
+    subs = subscription_events(read_table(spark, base, "billing_events"))
+    return cohort_ltv_curve(subscriber_products(photo_ios_events(subs), defaults.AS_OF))
+
+
+COHORT_LTV_CURVE_SQL = f"""
+with p as ({SUBSCRIBER_PRODUCTS_SQL}),
+l as (
+  unpivot (select date_trunc('month', first_revenue_at) as cohort_month, product_type,
+                  {', '.join(f'revenue_m{n}' for n in range(1, 25))}
+           from p where first_revenue_at is not null)
+  on {', '.join(f'revenue_m{n}' for n in range(1, 25))} into name m value revenue
+)
+select cast(cohort_month as timestamp) as cohort_month, product_type,
+  cast(substr(m, 10) as integer) as month_number, count(*) as subscribers,
+  avg(revenue) as mean_cumulative_revenue, sum(revenue) as total_revenue
+from l where revenue is not null group by 1, 2, 3
+"""

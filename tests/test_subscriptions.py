@@ -54,3 +54,7 @@ def test_growth_example(spark):
     out = {(r.event_month.month, r.segment): r.total_subscribers
            for r in S.growth_segments(df, "p", "month", dt.date(2024, 1, 1), dt.date(2024, 12, 1)).collect()}
     assert out == {(1, "New"): 1, (2, "Recurring"): 1, (3, "Churn"): -1, (4, "Re-activation"): 1, (5, "Churn"): -1}
+
+
+def test_cohort_ltv_curve_matches_sql(spark, small):
+    assert_same(S.cohort_ltv_curve_job(spark, small), duck(small), S.COHORT_LTV_CURVE_SQL)
