@@ -18,6 +18,7 @@ from cohortlake.functions.dates import add_days, as_date, date_lit
 from cohortlake.operators.skew import hot_keys, materialize, salted_join
 from cohortlake.plans import defaults
 from cohortlake.plans.devices import device_attributes
+from cohortlake.sources.sinks import publish_table
 from cohortlake.sources.tables import read_table
 
 EXPOSURE_EVENT = "experiment_participated"
@@ -86,11 +87,13 @@ def experiment_variant_summary(outcomes: DataFrame) -> DataFrame:
 
 
 def experiment_outcomes_job(spark: SparkSession, base: str) -> DataFrame:
-    return experiment_outcomes(read_table(spark, base, "app_events"), defaults.AS_OF)
+    """Replace the experiment table."""
+    return publish_table(spark, experiment_outcomes(read_table(spark, base, "app_events"), defaults.AS_OF),
+                         "experiment_outcomes")
 
 
 def experiment_variant_summary_job(spark: SparkSession, base: str) -> DataFrame:
-    return experiment_variant_summary(experiment_outcomes_job(spark, base))
+    return experiment_variant_summary(experiment_outcomes(read_table(spark, base, "app_events"), defaults.AS_OF))
 
 
 # Independent DuckDB statements of the experiment jobs at the default parameters.

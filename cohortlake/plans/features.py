@@ -27,6 +27,7 @@ from cohortlake.operators.relational import keep_group_max
 from cohortlake.operators.skew import hot_keys, materialize, salted_join
 from cohortlake.plans import defaults
 from cohortlake.plans.subscriptions import photo_ios_events, subscriber_products, subscription_events
+from cohortlake.sources.sinks import publish_table
 from cohortlake.sources.tables import read_table
 
 COUNTS = ["total_events", "edit_asset", "share_action"]
@@ -217,11 +218,13 @@ def _events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def churn_subscribers_job(spark: SparkSession, base: str) -> DataFrame:
-    return churn_subscribers(_events(spark, base), defaults.AS_OF)
+    """Replace the subscriber table."""
+    return publish_table(spark, churn_subscribers(_events(spark, base), defaults.AS_OF), "churn_subscribers")
 
 
 def churn_weeks_job(spark: SparkSession, base: str) -> DataFrame:
-    return churn_weeks(_events(spark, base), defaults.AS_OF)
+    """Replace the weekly table."""
+    return publish_table(spark, churn_weeks(_events(spark, base), defaults.AS_OF), "churn_weeks")
 
 
 def churn_baseline_job(spark: SparkSession, base: str) -> DataFrame:
@@ -238,14 +241,18 @@ def churn_lag_features_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def churn_training_set_job(spark: SparkSession, base: str) -> DataFrame:
-    return churn_training_set(churn_lag_features_job(spark, base), churn_subscribers_job(spark, base),
-                              end=CHURN_END)
+    """Replace the training table."""
+    training = churn_training_set(churn_lag_features_job(spark, base), churn_subscribers_job(spark, base),
+                                  end=CHURN_END)
+    return publish_table(spark, training, "churn_training")
 
 
 def churn_training_monthly_job(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the monthly training table."""
     subs = subscription_events(read_table(spark, base, "billing_events"))
     products = subscriber_products(photo_ios_events(subs), defaults.AS_OF)
-    return churn_training_monthly(churn_training_set_job(spark, base), products, subs.where(F.col("app") == "photo"))
+    monthly = churn_training_monthly(churn_training_set_job(spark, base), products, subs.where(F.col("app") == "photo"))
+    return publish_table(spark, monthly, "churn_training_monthly")
 
 
 def training_set_preview_job(spark: SparkSession, base: str) -> DataFrame:
@@ -253,15 +260,21 @@ def training_set_preview_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def conversion_training_days_job(spark: SparkSession, base: str) -> DataFrame:
-    return conversion_training_days(_events(spark, base), defaults.AS_OF)
+    """Replace the training table."""
+    return publish_table(spark, conversion_training_days(_events(spark, base), defaults.AS_OF),
+                         "conversion_training_days")
 
 
 def conversion_training_sample_job(spark: SparkSession, base: str) -> DataFrame:
-    return conversion_training_sample(conversion_training_days_job(spark, base))
+    """Replace the sample table."""
+    return publish_table(spark, conversion_training_sample(conversion_training_days_job(spark, base)),
+                         "conversion_training_sample")
 
 
 def conversion_inference_set_job(spark: SparkSession, base: str) -> DataFrame:
-    return conversion_inference_set(_events(spark, base), defaults.AS_OF)
+    """Replace the inference table."""
+    return publish_table(spark, conversion_inference_set(_events(spark, base), defaults.AS_OF),
+                         "conversion_inference_set")
 
 
 # Independent DuckDB statements of the feature jobs at the default parameters.

@@ -20,7 +20,7 @@ from cohortlake.functions.dates import (
     add_months, as_date, date_lit, month_index, months_between_boundaries, trunc_grain, ts_lit, utc_wall,
 )
 from cohortlake.plans import defaults
-from cohortlake.sources.sinks import overwrite_parquet
+from cohortlake.sources.sinks import overwrite_parquet, publish_table
 from cohortlake.sources.tables import read_table
 
 FACT_COLUMNS = ["app", "event_name", "event_time", "event_date", "updated_at", "product_type",
@@ -93,11 +93,16 @@ def write_subscription_events(df: DataFrame, path: str) -> str:
 
 
 def subscription_events_job(spark: SparkSession, base: str) -> DataFrame:
-    return subscription_events(read_table(spark, base, "billing_events"))
+    """Build the fact and replace its table, partitioned by ``event_date``."""
+    return publish_table(spark, subscription_events(read_table(spark, base, "billing_events")),
+                         "subscription_events", partition_by=["event_date"],
+                         description="cleaned subscription events of all apps")
 
 
 def subscription_events_rejected_job(spark: SparkSession, base: str) -> DataFrame:
-    return subscription_events_rejected(read_table(spark, base, "billing_events"))
+    """Write the dropped deliveries beside the fact."""
+    return publish_table(spark, subscription_events_rejected(read_table(spark, base, "billing_events")),
+                         "subscription_events_rejected", description="billing deliveries the fact drops")
 
 
 def photo_ios_events(subs: DataFrame) -> DataFrame:

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlake.session import checkpoint_root
+
 POINTER = "_CURRENT"
 
 
@@ -53,10 +56,9 @@ def publish_swap(spark: SparkSession, table_dir: str, version_path: str, descrip
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """The folder the table's pointer names, or None when nothing was published."""
     pointer = os.path.join(table_dir, POINTER)
-    try:
-        rows = spark.read.text(pointer).collect()
-    except Exception:
+    if not path_exists(spark, pointer):
         return None
+    rows = spark.read.text(pointer).collect()
     if not rows:
         return None
     return json.loads(rows[0][0])["current"]
@@ -70,5 +72,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def publish_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None,
+                  sort_within: list[str] | None = None, description: str = "", root: str | None = None) -> DataFrame:
+    """Replace table ``name``: write a new version, make it current, return it read back.
+
+    Tables live under ``root`` (default: the session's checkpoint root); the
+    previous version stays until it is cleaned up, so readers of it are not
+    cut off mid-read.
+    """
+    table_dir = os.path.join(root or os.path.join(checkpoint_root(spark), "cohortlake", "tables"), name)
+    version = os.path.join(table_dir, "versions", uuid.uuid4().hex[:16])
+    overwrite_parquet(df, version, partition_by=partition_by, sort_within=sort_within)
+    publish_swap(spark, table_dir, version, description)
+    return spark.read.schema(df.schema).parquet(version).select(*df.columns)
+
+
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
