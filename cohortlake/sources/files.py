@@ -1,10 +1,12 @@
-"""File sources: newest-file loads, typed CSV, sharded CSV with varying headers.
+"""File sources: newest-file loads, typed CSV, sharded CSV with varying headers, landed JSON reports.
 
 File listings come from Spark's ``binaryFile`` source with only metadata
 columns selected, so file contents are never read to find the newest file.
 CSV shards written over time may reorder or add columns; since a multi-file
 CSV read matches columns by position, files are grouped by their header line
-and each group is read by name, then the groups are stacked by name.
+and each group is read by name, then the groups are stacked by name. Landed
+JSON reports are read with their declared schema and stamped with the file's
+modification time, the order in which deliveries are reconciled.
 """
 
 from __future__ import annotations
@@ -87,3 +89,42 @@ def stack_csv_shards(spark: SparkSession, root: str, known_columns: list[str], g
         if c in out.columns:
             out = out.withColumn(c, F.col(c).try_cast(t))
     return out
+
+
+# Declared shape of landed search-ad report files (one JSON object per line).
+LANDED_REPORT_SCHEMA = (
+    "level string, date date, orgId bigint, app struct<appName: string>, campaignId bigint, campaignName string, "
+    "adgroupId bigint, adGroupName string, keywordId bigint, keyword string, modificationTime timestamp, "
+    "localSpend struct<amount: string>, impressions bigint, taps bigint, installs bigint, "
+    "countriesOrRegions array<string>")
+
+
+def read_landed_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Landed JSON report files with the declared schema, stamped with each file's modification time.
+
+    The file time becomes ``_metadata_file_modified_at``, the delivery order
+    the dedup and reconciliation jobs use; malformed lines become NULL fields.
+    """
+    rows = (spark.read.schema(LANDED_REPORT_SCHEMA).option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
+            .json(root))
+    return rows.select(*[c for c in rows.columns], F.col("_metadata.file_modification_time")
+                       .alias("_metadata_file_modified_at"))
+
+
+def read_sharded(spark: SparkSession, pattern: str, shard_col: str = "shard") -> DataFrame:
+    """Every Parquet shard matching a path pattern as one table, schemas merged by name.
+
+    ``shard_col`` names the source file, like a wildcard table's suffix.
+    """
+    rows = spark.read.option("mergeSchema", "true").parquet(pattern)
+    return rows.withColumn(shard_col, F.col("_metadata.file_name"))
+
+
+def create_empty_tables(spark: SparkSession, root: str, schemas: dict[str, str], suffix: str = "") -> dict[str, str]:
+    """Create (or recreate) empty typed Parquet tables, one per name, for backfills."""
+    out = {}
+    for name, schema in schemas.items():
+        path = f"{root.rstrip('/')}/{name}{suffix}"
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        out[name] = path
+    return out

@@ -49,3 +49,28 @@ def test_shards_with_reordered_headers(spark, tmp_path):
     out = stack_csv_shards(spark, str(tmp_path), feeds.STORE_REPORT_COLUMNS, "*.csv", feeds.STORE_REPORT_TYPES)
     rows = sorted((r.package_name, r.currency, r.new_subscriptions, r.active_subscriptions) for r in out.collect())
     assert rows == [("photo", "USD", 3, 10), ("photo", "USD", 3, 10), ("story", "EUR", 4, None)]
+
+
+def test_landed_json_round_trip(spark, small, tmp_path):
+    from cohortlake.sources.files import read_landed_reports
+    from cohortlake.sources.tables import read_table
+    raw = read_table(spark, small, "raw_ad_reports")
+    raw.drop("_metadata_file_modified_at").write.mode("overwrite").json(str(tmp_path / "landed"))
+    back = read_landed_reports(spark, str(tmp_path / "landed"))
+    cols = [c for c in raw.columns if c != "_metadata_file_modified_at"]
+    assert back.select(*cols).exceptAll(raw.select(*cols)).count() == 0
+    assert raw.select(*cols).exceptAll(back.select(*cols)).count() == 0
+    assert back.where(F.col("_metadata_file_modified_at").isNull()).count() == 0
+
+
+def test_sharded_read_and_empty_tables(spark, small, tmp_path):
+    from cohortlake.sources.files import create_empty_tables, read_sharded
+    from cohortlake.sources.tables import read_table
+    ranks = read_table(spark, small, "keyword_ranks")
+    ranks.where(F.col("app_name") < "m").write.parquet(str(tmp_path / "keywords_a"))
+    ranks.where(F.col("app_name") >= "m").drop("traffic_share").write.parquet(str(tmp_path / "keywords_b"))
+    both = read_sharded(spark, str(tmp_path / "keywords_*"), "source")
+    assert both.count() == ranks.where(F.col("app_name").isNotNull()).count()
+    assert "traffic_share" in both.columns
+    paths = create_empty_tables(spark, str(tmp_path), {"campaigns": "spend_date string, campaign_id bigint"}, "_backfill")
+    assert spark.read.parquet(paths["campaigns"]).count() == 0
