@@ -58,3 +58,40 @@ def test_growth_example(spark):
 
 def test_cohort_ltv_curve_matches_sql(spark, small):
     assert_same(S.cohort_ltv_curve_job(spark, small), duck(small), S.COHORT_LTV_CURVE_SQL)
+
+
+def test_churn_curve_example(spark):
+    t = dt.datetime(2024, 3, 10)
+    rows = [("a", "p", t, dt.datetime(2024, 3, 20), "ios", False),
+            ("b", "p", t, dt.datetime(2024, 5, 2), "ios", False),
+            ("c", "p", t, None, "ios", False), ("d", "p", t, None, "ios", False),
+            ("e", "p", t, None, "ios", None)]
+    df = spark.createDataFrame(rows, "original_transaction_id string, original_product_type string, "
+                                     "original_purchase_date timestamp_ntz, expires_at timestamp_ntz, os string, "
+                                     "trial boolean")
+    out = sorted((r.sub_length, r.churn_rate, r.retention_rate, r.subs_month_total)
+                 for r in S.churn_curve(df, "p", "month", dt.date(2024, 1, 1), dt.date(2025, 1, 1),
+                                        dt.datetime(2025, 1, 1)).collect())
+    assert out == [(1, 0.25, 0.75, 4), (3, 0.5, 0.5, 4)]
+    counts = {r.status: r.total_subs for r in S.subscription_status_counts(
+        df, "p", "month", dt.date(2024, 1, 1), dt.date(2025, 1, 1), dt.datetime(2025, 1, 1)).collect()}
+    assert counts == {"expired": 2, "active": 2}
+
+
+def test_revenue_window_bounds_and_cap(spark):
+    t = dt.datetime(2024, 1, 31, 10)
+    rows = [("s", "p", "month", "USD", "purchase", t, 5.0),
+            ("s", "p", "month", "USD", "renewal", dt.datetime(2024, 2, 29, 10), 5.0),   # exactly +1 month, clamped
+            ("s", "p", "month", "USD", "renewal", dt.datetime(2024, 2, 29, 10, 0, 1), 5.0),
+            ("n", "p", "month", "USD", "trial_start", t, None)]
+    subs = spark.createDataFrame(rows, "subscriber_id string, product_type string, product_duration string, "
+                                       "original_currency string, event_name string, event_time timestamp_ntz, "
+                                       "revenue_usd double")
+    out = {r.subscriber_id: r for r in S.subscriber_products(subs, dt.datetime(2024, 4, 15)).collect()}
+    s = out["s"]
+    assert s.revenue_m1 == 10.0 and s.revenue_m2 == 15.0 and s.revenue_m3 is None
+    assert s.activation_at == t and s.revenue_usd_total == 15.0
+    n = out["n"]
+    assert (n.revenue_usd_total, n.revenue_m1, n.revenue_m2) == (0.0, 0.0, None)
+    capped = {r.subscriber_id: r for r in S.subscriber_products(subs, dt.datetime(2027, 1, 1), cap_month=1).collect()}
+    assert capped["s"].revenue_m2 == capped["s"].revenue_m1 == 10.0
