@@ -15,9 +15,6 @@ that follows combines partial results per salt before its own shuffle.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,13 +44,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write a per-key fact table once to the checkpoint folder and read it back.
 
     The fact table feeds both the hot-key list and the join; without this,
-    each use would rescan the events it was aggregated from. It is written as
-    Parquet in the shared checkpoint folder, which also cuts the lineage.
+    each use would rescan the events it was aggregated from. A reliable
+    checkpoint (in the shared ``spark.checkpoint.dir``) also cuts the lineage;
+    measured locally it is faster than a Parquet round trip for these tables.
     """
-    spark = df.sparkSession
-    path = os.path.join(checkpoint_root(spark), "cohortlake", "facts", uuid.uuid4().hex)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot: DataFrame,

@@ -172,3 +172,12 @@ def ad_report_latest_stream_job(spark: SparkSession, base: str) -> DataFrame:
     table = os.path.join(root, "table")
     _run(latest_report_stream(spark, table_path(base, "ad_keyword_reports"), table, os.path.join(root, "checkpoint")))
     return read_versioned(spark, table)
+
+
+def _latest_reports_sql() -> str:
+    from cohortlake.plans.ads import LEVEL_KEYS, _dedup_sql
+    return _dedup_sql("ad_keyword_reports", LEVEL_KEYS["keyword"], "keyword")
+
+
+# Independent DuckDB statement of the latest-delivery table after all input.
+AD_REPORT_LATEST_STREAM_SQL = _latest_reports_sql()
