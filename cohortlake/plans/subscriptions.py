@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from cohortlake.functions.dates import (
     add_months, as_date, date_lit, month_index, months_between_boundaries, trunc_grain, ts_lit, utc_wall,
 )
+from cohortlake.operators.skew import hot_keys, materialize, salted_join
 from cohortlake.plans import defaults
 from cohortlake.sources.sinks import overwrite_parquet, publish_table
 from cohortlake.sources.tables import read_table
@@ -116,7 +117,7 @@ def subscriber_products(subs: DataFrame, as_of: dt.datetime = defaults.AS_OF, mo
     ``subs`` are the fact rows to use (the main app's iOS rows in the flow).
     ``revenue_mN`` sums revenue up to ``first_revenue_at + N`` calendar months,
     both ends inclusive, and stays NULL for N >= 2 until that bound has passed.
-    Two aggregates joined by key, so no window spans a subscriber's raw rows.
+    Two aggregates joined by key, so no window spans a subscriber's raw rows; hot keys are salted.
     """
     keys = ["subscriber_id", "product_type"]
     rows = subs.where(F.col("subscriber_id").isNotNull() & F.col("product_type").isNotNull())
@@ -143,7 +144,11 @@ def subscriber_products(subs: DataFrame, as_of: dt.datetime = defaults.AS_OF, mo
         F.sum("revenue_usd").alias("_total"),
     )
     top = min(months, cap_month) if cap_month else months
-    windowed = rows.join(base.select(*keys, "first_revenue_at"), keys).groupBy(*keys).agg(*[
+    # A subscriber-product with very many events is spread over tasks for the window sums.
+    base = materialize(base)
+    joined = salted_join(rows, base.select(*keys, "first_revenue_at"), keys,
+                         hot_keys(base, keys, "event_count"), ["event_time"])
+    windowed = joined.groupBy(*keys).agg(*[
         F.sum(F.when(t <= add_months(F.col("first_revenue_at"), n), F.col("revenue_usd"))).alias(f"_m{n}")
         for n in range(1, top + 1)
     ])

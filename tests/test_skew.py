@@ -46,3 +46,15 @@ def test_plan_spreads_hot_keys(salted, small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "_salt" in plan
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_salted_revenue_curves_unchanged(spark, small):
+    from cohortlake.plans import subscriptions
+    spark.conf.set(HOT_KEY_ROWS_CONF, "2")
+    spark.conf.set(SALT_BUCKETS_CONF, "3")
+    try:
+        assert_same(subscriptions.subscriber_products_job(spark, small), duck(small),
+                    subscriptions.SUBSCRIBER_PRODUCTS_SQL)
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_CONF)
+        spark.conf.unset(SALT_BUCKETS_CONF)
