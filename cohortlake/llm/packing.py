@@ -27,8 +27,8 @@ from cohortlake.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-#: Words whose ids a task remembers before it starts afresh (about 100 MB).
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a task remembers before it starts afresh (about 150 MB).
+REMEMBERED_WORDS = 1_000_000
 
 _letters_and_rest = re.compile(r"[^\W\d_]+|[\W\d_]+").findall
 
@@ -51,7 +51,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [text.split(" ") for text in texts]
+        # Only A to Z are lowered here, so that a capital at a sentence's start makes no new word.
+        split = [(text if "<|" in text else text.encode().lower().decode()).split(" ") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         self._learn({word for words in split for word in words if word not in self.known})
