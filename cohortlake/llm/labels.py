@@ -14,7 +14,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``text`` and ``label`` (0 or 1) of about ``rows`` labelled documents that are not held out.
+    """``text`` and ``label`` (0 or 1), dealt evenly over tasks, of about ``rows`` labelled documents that are not held out.
 
     The choice depends on the id alone, so repeated runs fit the same model. An
     id labelled more than once counts with its largest label; null labels don't
@@ -26,4 +26,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int =
     share = min(1.0, rows / max(1, known.count()))
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     # Its size is bounded by ``rows``.
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "label")
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id") \
+        .repartition("doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "label")

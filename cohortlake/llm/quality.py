@@ -123,7 +123,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityM
     With labels of one class only, or none, every document gets the same score,
     which keeps it.
     """
-    sample = labelled_sample(docs, labels, "quality", rows).repartition(F.xxhash64("text")).mapInArrow(_sample_grams, "grams array<string>, label int").persist()
+    sample = labelled_sample(docs, labels, "quality", rows).mapInArrow(_sample_grams, "grams array<string>, label int").persist()
     counts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     good, bad = counts.get(1, 0), counts.get(0, 0)
     if not good or not bad:

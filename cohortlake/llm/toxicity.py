@@ -145,7 +145,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Toxicity
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy((F.col("label") == 1).alias("toxic")).count().collect()}
     toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
     prior = math.log((toxic + 1) / (toxic + clean + 10))
-    seen = sample.repartition(F.xxhash64("text")).mapInArrow(_count_forms, "form string, clean long, toxic long") \
+    seen = sample.mapInArrow(_count_forms, "form string, clean long, toxic long") \
         .groupBy("form").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     share = toxic / max(1, toxic + clean)
     total = F.col("toxic") + F.col("clean")
