@@ -2,21 +2,23 @@
 
 File listings come from Spark's ``binaryFile`` source with only metadata
 columns selected, so file contents are never read to find the newest file.
-CSV shards written over time may reorder or add columns; since a multi-file
-CSV read matches columns by position, files are grouped by their header line
-and each group is read by name, then the groups are stacked by name. Landed
+CSV shards written over time may reorder, add or drop columns; since a
+multi-file CSV read matches columns by position, each row's values are looked
+up by the header line of its own file. Landed
 JSON reports are read with their declared schema and stamped with the file's
 modification time, the order in which deliveries are reconciled.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlake.session import checkpoint_root
+
 
 def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """Path, size and modification time of every file under ``root`` matching ``glob``."""
@@ -31,6 +33,15 @@ def newest_file(spark: SparkSession, root: str, glob: str = "*") -> str | None:
     return row.newest.path if row.newest is not None else None
 
 
+def newest_export(spark: SparkSession, root: str, glob: str = "*") -> str | None:
+    """The newest export under ``root``: a folder of part files, or a single file directly in ``root``."""
+    path = newest_file(spark, root, glob)
+    if path is None:
+        return None
+    folder = path.rsplit("/", 1)[0]
+    return path if urlparse(folder).path.rstrip("/") == urlparse(root).path.rstrip("/") else folder
+
+
 def read_typed_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str,
                    fail_fast: bool = True) -> DataFrame:
     """Read CSV with a declared schema, skipping one header row per file.
@@ -52,43 +63,46 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def csv_headers(spark: SparkSession, root: str, known_columns: list[str], glob: str = "*.csv") -> DataFrame:
-    """Per CSV file under ``root``: its header line, found as the line made only of known column names."""
+def csv_headers(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """Per CSV file under ``root``: its header, which is the first line that is not blank."""
     lines = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(root)
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
-    fields = F.split(F.col("value"), ",")
-    known = F.array(*[F.lit(c) for c in known_columns])
-    is_header = F.size(F.array_except(fields, known)) == 0
-    return lines.where(is_header).groupBy("path").agg(F.min("value").alias("header"))
+             .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+             .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("row")))
+    return lines.groupBy("path").agg(F.min_by("value", "row").alias("header"))
 
 
 def stack_csv_shards(spark: SparkSession, root: str, known_columns: list[str], glob: str = "*.csv",
                      types: dict[str, str] | None = None) -> DataFrame:
     """All CSV shards under ``root`` as one table, columns matched by name, every row kept.
 
-    The per-file headers (one short row per file) are collected to group the
-    files by layout; each layout is read with its own header and the groups are
-    stacked by name, missing columns becoming NULL. ``types`` casts columns.
+    Names are compared without regard to case, quotes or outer spaces. Columns
+    come in the order of ``known_columns``, then all others by name, then the
+    ``source_file`` (which replaces a column of that name); a column that a
+    file lacks is NULL there. ``types`` casts columns.
     """
-    headers = csv_headers(spark, root, known_columns, glob).collect()
-    layouts: dict[str, list[str]] = {}
-    for row in headers:
-        layouts.setdefault(row.header, []).append(row.path)
-    frames = []
-    for header, paths in sorted(layouts.items()):
-        cols = header.split(",")
-        schema = ", ".join(f"`{c}` string" for c in cols)
-        frames.append(spark.read.schema(schema).option("header", True).option("escape", '"').csv(sorted(paths))
-                      .withColumn("source_file", F.col("_metadata.file_name")))
-    if not frames:
+    checkpoint_root(spark)
+    headers = csv_headers(spark, root, glob).checkpoint()
+    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0]
+    if width is None:
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in known_columns) + ", source_file string")
-    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    ordered = [c for c in known_columns if c in out.columns] + ["source_file"]
-    out = out.select(*ordered)
-    for c, t in (types or {}).items():
-        if c in out.columns:
-            out = out.withColumn(c, F.col(c).try_cast(t))
-    return out
+    places = [f"_c{i}" for i in range(width)]
+    schema = ", ".join(f"{p} string" for p in places)
+    layouts = (headers.select("path", F.from_csv("header", schema, {"escape": '"'}).alias("h"))
+               .select("path", F.array(*[F.lower(F.trim(F.col("h")[p])) for p in places]).alias("names")))
+    found = {r.name for r in layouts.select(F.explode("names").alias("name")).distinct().collect() if r.name}
+    columns = [c for c in known_columns if c.lower() in found]
+    columns += sorted(found - {c.lower() for c in known_columns} - {"source_file"})
+    rows = (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("pathGlobFilter", glob).option("recursiveFileLookup", "true").csv(root)
+            .select(F.array(*places).alias("fields"), F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_name").alias("source_file")))
+
+    def value(column: str):
+        found_at = F.array_position("names", F.lit(column.lower())).cast("int")
+        text = F.get("fields", found_at - 1)
+        return (text.try_cast(types[column]) if column in (types or {}) else text).alias(column)
+
+    return rows.join(layouts, "path").select(*[value(c) for c in columns], "source_file")
 
 
 # Declared shape of landed search-ad report files (one JSON object per line).

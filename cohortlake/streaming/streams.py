@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +14,9 @@ from cohortlake.plans.installs import INSTALL_COLUMNS, empty_install_target, ins
 from cohortlake.plans.querylog import flatten_query_log
 from cohortlake.plans.subscriptions import subscription_events
 from cohortlake.session import work_dir
-from cohortlake.sources.sinks import path_exists
+from cohortlake.sources.sinks import current_version, version_label, write_version
 from cohortlake.sources.tables import table_path
 
-VERSION_POINTER = "_LAST_BATCH"
-
 
 def read_stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table as a stream of appended files.
@@ -64,17 +61,8 @@ def query_log_stream(spark: SparkSession, audit_path: str, sink: str, checkpoint
 
 def last_batch(spark: SparkSession, table_dir: str) -> tuple[int, str | None]:
     """The id and folder of the last applied micro-batch (-1 and None before the first)."""
-    pointer = os.path.join(table_dir, VERSION_POINTER)
-    if not path_exists(spark, pointer):
-        return -1, None
-    state = json.loads(spark.read.text(pointer).collect()[0][0])
-    return int(state["batch_id"]), state["path"]
-
-
-def _commit(spark: SparkSession, table_dir: str, batch_id: int, path: str) -> None:
-    payload = json.dumps({"batch_id": batch_id, "path": path})
-    spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite") \
-        .text(os.path.join(table_dir, VERSION_POINTER))
+    path = current_version(spark, table_dir)
+    return (int(version_label(path)), path) if path else (-1, None)
 
 
 def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -87,9 +75,7 @@ def _versioned_batch(spark: SparkSession, table_dir: str, batch_id: int, build)
     if batch_id <= done:
         return
     prior = spark.read.parquet(current) if current else None
-    out = os.path.join(table_dir, "versions", f"batch-{batch_id:010d}")
-    build(prior).write.mode("overwrite").parquet(out)
-    _commit(spark, table_dir, batch_id, out)
+    write_version(spark, build(prior), table_dir, label=str(batch_id))
 
 
 def install_dimension_stream(spark: SparkSession, events_path: str, table_dir: str, checkpoint: str,
@@ -149,8 +135,9 @@ def _run(query: StreamingQuery) -> None:
 def subscription_events_stream_job(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "subscription-stream")
     sink = os.path.join(root, "fact")
-    _run(subscription_events_stream(spark, table_path(base, "billing_events"), sink, os.path.join(root, "checkpoint")))
-    return spark.read.parquet(sink)
+    billing = table_path(base, "billing_events")
+    _run(subscription_events_stream(spark, billing, sink, os.path.join(root, "checkpoint")))
+    return spark.read.parquet(sink).select(*subscription_events(spark.read.parquet(billing)).columns)
 
 
 def query_log_view_job(spark: SparkSession, base: str) -> DataFrame:

@@ -51,6 +51,30 @@ def test_shards_with_reordered_headers(spark, tmp_path):
     assert rows == [("photo", "USD", 3, 10), ("photo", "USD", 3, 10), ("story", "EUR", 4, None)]
 
 
+def test_shards_with_new_and_quoted_columns_keep_every_row(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("date,package_name,new_subscriptions\n2024-01-01,photo,3\n")
+    (tmp_path / "b.csv").write_text('date,refunds,package_name\n2024-02-01,7,story\n2024-02-02,,"story, two"\n')
+    (tmp_path / "c.csv").write_text('\n"Date","package_name"\n2024-03-01,text\n2024-03-02\n')
+    (tmp_path / "d.csv").write_text("date,package_name\n")
+    out = stack_csv_shards(spark, str(tmp_path), feeds.STORE_REPORT_COLUMNS, "*.csv", feeds.STORE_REPORT_TYPES)
+    assert out.columns == ["date", "package_name", "new_subscriptions", "refunds", "source_file"]
+    rows = sorted((str(r.date), r.package_name, r.new_subscriptions, r.refunds, r.source_file) for r in out.collect())
+    assert rows == [("2024-01-01", "photo", 3, None, "a.csv"), ("2024-02-01", "story", None, "7", "b.csv"),
+                    ("2024-02-02", "story, two", None, None, "b.csv"), ("2024-03-01", "text", None, None, "c.csv"),
+                    ("2024-03-02", None, None, None, "c.csv")]
+
+
+def test_newest_export_is_a_file_or_a_folder_of_parts(spark, tmp_path):
+    from cohortlake.sources.files import newest_export
+    (tmp_path / "day1").mkdir()
+    for i, name in enumerate(["old.csv", "day1/part-0.csv", "day1/part-1.csv"]):
+        (tmp_path / name).write_text("a\n1\n")
+        os.utime(tmp_path / name, (1_700_000_000 + i, 1_700_000_000 + i))
+    assert newest_export(spark, str(tmp_path), "*.csv").endswith("/day1")
+    os.utime(tmp_path / "old.csv", (1_800_000_000, 1_800_000_000))
+    assert newest_export(spark, str(tmp_path), "*.csv").endswith("/old.csv")
+
+
 def test_landed_json_round_trip(spark, small, tmp_path):
     from cohortlake.sources.files import read_landed_reports
     from cohortlake.sources.tables import read_table
