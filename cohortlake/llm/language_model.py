@@ -6,8 +6,10 @@ add up to the document's score. Fluent text scores high, scrambled words, tables
 and noise score low.
 
 Words are put into classes by their frequency in the whole corpus: the most
-frequent words have one each, the others share classes of equal weight. The
-network predicts the class, and a word's share of its class does the rest. It is
+frequent words have one each, the others share classes of equal weight. The many
+rare words are too many for one machine's memory: a hash gives them their class,
+and their counts stay in a table that is joined with the documents. The network
+predicts the class, and a word's share of its class does the rest. It is
 trained on every document at once: each task starts from the same weights,
 learns from gaps in its own documents, and the tasks' weights are averaged.
 """
@@ -15,6 +17,8 @@ learns from gaps in its own documents, and the tasks' weights are averaged.
 from __future__ import annotations
 
 import math
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,53 +27,96 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cohortlake.llm.storage import numbered, saved
 from cohortlake.sources.tables import read_table
 
-#: Words that are told apart; rarer ones share a class.
+#: Words that every task holds in memory; the counts of rarer ones stay in a table.
 VOCABULARY = 50_000
-CLASSES, OWN_CLASS = 128, 96
+CLASSES, OWN_CLASS = 136, 104
 #: Words seen on each side, and the size of the hidden layer.
 WINDOW, HIDDEN = 2, 32
 #: One word in so many is masked in training, anew in each round.
 MASKED, ROUNDS, BATCH, RATE = 8, 2, 2048, 0.1
 #: Positions scored at once.
 CHUNK = 32_768
+#: Distinct words that a task counts before it passes them on.
+COUNTED = 200_000
 
-EDGE, RARE = 0, 1  # classes of the text's edges and of words outside the vocabulary
+#: Class of the text's edges; classes 1 to ``RARE`` are those of the rare words.
+EDGE, RARE = 0, 8
+
+
+class Numbers(dict[str, int]):
+    """A number for each frequent word; a rare word gets that of its class."""
+
+    def __missing__(self, word: str) -> int:
+        return 1 + zlib.crc32(word.encode()) % RARE
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """A number for each word; for each number its class and the log of its share of the class."""
+class Frequent:
+    """The part of the vocabulary that every task holds: numbers, and for each number its class and log-share.
 
-    numbers: dict[str, int]
+    The log-share of a rare word's number is that of a word that occurs once.
+    """
+
+    numbers: Numbers
     classes: np.ndarray
     shares: np.ndarray
 
-    def read(self, text: str) -> np.ndarray:
-        words = text.lower().split()
-        return np.fromiter((self.numbers.get(word, RARE) for word in words), np.int32, len(words))
+    def read(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The frequent words, and a table with ``word`` and ``count`` of the rare ones that occur more than once."""
+
+    frequent: Frequent
+    rare: DataFrame
+
+
+def split(text: str | None) -> list[str]:
+    return (text or "").lower().split()
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` and ``count`` of every word in all documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str] = Counter()
+        table = lambda: pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "count"])
+        for batch in batches:
+            for text in batch.column(0):
+                seen.update(split(text.as_py()))
+                if len(seen) >= COUNTED:
+                    yield table()
+                    seen.clear()
+        yield table()
+
+    return docs.select("text").mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> Vocabulary:
-    """Count the words of all documents and keep the ``size`` most frequent (ties: by the word)."""
-    counts = (
-        docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("word != ''")
-        .groupBy("word").count().persist())
-    words, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    """Count the words of all documents; the ``size`` most frequent (ties: by the word) are held in memory."""
+    counts = saved(word_counts(docs), "word-counts")
     kept = counts.orderBy(F.desc("count"), "word").limit(size).collect()
-    counts.unpersist()
-    numbers = {r.word: i + 2 for i, r in enumerate(kept)}
-    often = np.array([0, 0, *(r["count"] for r in kept)], float)
+    numbers = Numbers({r.word: i + 1 + RARE for i, r in enumerate(kept)})
+    rare = np.zeros(RARE)
+    for r in counts.groupBy((F.crc32(F.col("word").cast("binary")) % RARE).alias("class")).agg(F.sum("count").alias("count")).collect():
+        rare[r["class"]] = r["count"]
+    for r in kept:
+        rare[numbers.__missing__(r.word) - 1] -= r["count"]
+    often = np.array([0, *rare, *(r["count"] for r in kept)], float)
     # Frequent words have a class each; the rest fill classes of equal weight in order.
     classes = np.minimum(np.arange(len(often)), OWN_CLASS - 1)
     rest = often[OWN_CLASS:]
     if len(rest):
         classes[OWN_CLASS:] = OWN_CLASS + np.minimum((np.cumsum(rest) - rest) / rest.sum() * (CLASSES - OWN_CLASS), CLASSES - OWN_CLASS - 1).astype(int)
     weight = np.bincount(classes, often, CLASSES)
-    shares = np.log(np.maximum(often, 1) / np.maximum(weight[classes], 1))
-    shares[RARE] = -math.log(max(1, words - len(kept)))
-    return Vocabulary(numbers, classes.astype(np.int32), shares)
+    often[:1 + RARE] = 1
+    shares = np.log(often / np.maximum(weight[classes], 1))
+    least = kept[-1]["count"] if kept else 0
+    return Vocabulary(Frequent(numbers, classes.astype(np.int32), shares), counts.where(F.col("count").between(2, least)))
 
 
 class Network:
@@ -121,7 +168,7 @@ def windows(classes: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> Network:
     """Train on gaps in all documents; without any words the first weights stay."""
     context = docs.sparkSession.sparkContext
-    known, network = context.broadcast(words), Network.new()
+    known, network = context.broadcast(words.frequent), Network.new()
     for turn in range(rounds):
         start = context.broadcast(network.flat)
 
@@ -131,7 +178,7 @@ def train(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> Network:
             around, of, waiting = [], [], 0
             for batch in batches:
                 for text in batch.column(0):
-                    classes = known.value.classes[known.value.read(text.as_py() or "")]
+                    classes = known.value.classes[known.value.read(split(text.as_py()))]
                     gaps = np.arange(rng.integers(MASKED), len(classes), MASKED)
                     around.append(windows(classes)[gaps])
                     of.append(classes[gaps])
@@ -164,23 +211,36 @@ def scored(docs: DataFrame, words: Vocabulary, network: Network) -> DataFrame:
     score alike.
     """
     context = docs.sparkSession.sparkContext
-    known, weights = context.broadcast(words), context.broadcast(network.flat)
+    known, weights = context.broadcast(words.frequent), context.broadcast(network.flat)
+    rare = pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, vocabulary = Network(weights.value), known.value
+        own, frequent = Network(weights.value), known.value
         for batch in batches:
-            sizes, sums = [], []
-            for text in batch.column(1):
-                numbers = vocabulary.read(text.as_py() or "")
-                classes, total = vocabulary.classes[numbers], float(vocabulary.shares[numbers].sum())
+            sizes, sums, others = [], [], []
+            for text in batch.column(2):
+                found = split(text.as_py())
+                numbers = frequent.read(found)
+                classes, total = frequent.classes[numbers], float(frequent.shares[numbers].sum())
                 around = windows(classes)
                 for k in range(0, len(classes), CHUNK):
                     total += float(own.log_probabilities(around[k:k + CHUNK], classes[k:k + CHUNK]).sum(dtype=float))
                 sizes.append(len(numbers))
                 sums.append(total)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())], ["doc_id", "words", "log_likelihood"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, words long, log_likelihood double") \
+                others.append(list(Counter(found[i] for i in np.flatnonzero(numbers <= RARE)).items()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()), pa.array(others, rare)],
+                ["row", "doc_id", "words", "once", "rare"])
+
+    # ``once`` takes each rare word for one that occurs once; the join adds what its count makes of it.
+    first = saved(
+        numbered(docs.select(F.col("doc_id").cast("long"), "text"), "row").select("row", "doc_id", "text")
+        .mapInArrow(score, "row long, doc_id long, words long, once double, rare array<struct<word:string,times:long>>"), "likelihoods")
+    more = (
+        first.select("row", F.inline("rare")).join(words.rare, "word")
+        .groupBy("row").agg(F.sum(F.col("times") * F.log("count")).alias("more")))
+    return first.join(more, "row", "left") \
+        .select("doc_id", "words", (F.col("once") + F.coalesce("more", F.lit(0.0))).alias("log_likelihood")) \
         .withColumn("per_word", F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words")))
 
 

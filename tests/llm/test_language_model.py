@@ -39,6 +39,21 @@ def test_ordered_text_is_likelier_than_scrambled(spark):
     assert lm.scored(empty, lm.vocabulary(empty), lm.train(empty, lm.vocabulary(empty))).count() == 0
 
 
+def test_rare_words_count_as_often_as_they_occur(spark):
+    texts = ["the " * 50 + "a " * 40, *["often"] * 9, *["seldom"] * 3, "once", "\u00a0Often\u2003seldom"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = lm.vocabulary(docs, 2)
+    assert set(words.frequent.numbers) == {"the", "a"}
+    counts = {"often": 10, "seldom": 4, "once": 1}
+    group = words.frequent.numbers.__missing__
+    network = lm.Network(np.zeros(len(lm.Network.new().flat)))
+    got = {r.doc_id: r.log_likelihood for r in lm.scored(docs, words, network).collect()}
+    # Untrained, every class is equally likely; the rest is the word's true share of its class.
+    share = lambda word: np.log(counts[word] / sum(n for other, n in counts.items() if group(other) == group(word))) - np.log(lm.CLASSES)
+    assert [got[1], got[10], got[13]] == pytest.approx([share("often"), share("seldom"), share("once")], abs=1e-4)
+    assert got[14] == pytest.approx(share("often") + share("seldom"), abs=1e-4)
+
+
 def test_documents_job(spark, small):
     texts = {r.doc_id: (r.text or "").lower().split() for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
     rows = lm.pseudo_likelihood_job(spark, small).collect()
