@@ -10,8 +10,8 @@ frequent words have one each, the others share classes of equal weight. The many
 rare words are too many for one machine's memory: a hash gives them their class,
 and their counts stay in a table that is joined with the documents. The network
 predicts the class, and a word's share of its class does the rest. It is
-trained on every document at once: each task starts from the same weights,
-learns from gaps in its own documents, and the tasks' weights are averaged.
+trained on every word of every document: in each round the tasks start from the
+same weights, learn from gaps in their own documents, and their weights are averaged.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortlake.llm.storage import numbered, saved
@@ -35,8 +34,8 @@ VOCABULARY = 50_000
 CLASSES, OWN_CLASS = 136, 104
 #: Words seen on each side, and the size of the hidden layer.
 WINDOW, HIDDEN = 2, 32
-#: One word in so many is masked in training, anew in each round.
-MASKED, ROUNDS, BATCH, RATE = 8, 2, 2048, 0.1
+#: Each word is masked once in training, in one of the rounds.
+ROUNDS, BATCH, RATE = 2, 2048, 0.1
 #: Positions scored at once.
 CHUNK = 32_768
 #: Distinct words that a task counts before it passes them on.
@@ -166,7 +165,7 @@ def windows(classes: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> Network:
-    """Train on gaps in all documents; without any words the first weights stay."""
+    """Train on every word of all documents, each masked in one round; without any words the first weights stay."""
     context = docs.sparkSession.sparkContext
     known, network = context.broadcast(words.frequent), Network.new()
     for turn in range(rounds):
@@ -174,12 +173,12 @@ def train(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> Network:
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, seen, steps = Network(start.value.copy()), 0, np.full(len(start.value), 1e-6, np.float32)
-            rng = np.random.default_rng([turn, TaskContext.get().partitionId()])
             around, of, waiting = [], [], 0
             for batch in batches:
                 for text in batch.column(0):
                     classes = known.value.classes[known.value.read(split(text.as_py()))]
-                    gaps = np.arange(rng.integers(MASKED), len(classes), MASKED)
+                    # Short texts take turns too: where a text's gaps start depends on its length.
+                    gaps = np.arange((turn + len(classes)) % rounds, len(classes), rounds)
                     around.append(windows(classes)[gaps])
                     of.append(classes[gaps])
                     waiting += len(gaps)

@@ -54,6 +54,22 @@ def test_rare_words_count_as_often_as_they_occur(spark):
     assert got[14] == pytest.approx(share("often") + share("seldom"), abs=1e-4)
 
 
+def test_every_word_is_a_gap_once(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([("a b c d e f g",), ("a",), ("b c",), (None,)], "text string").coalesce(1)
+    words, plain = lm.vocabulary(docs), lm.Network.gradient
+
+    def noted(self, around, of):
+        with open(tmp_path / "gaps", "a") as file:
+            file.writelines(f"{c}\n" for c in of)
+        return plain(self, around, of)
+
+    monkeypatch.setattr(lm.Network, "gradient", noted)
+    monkeypatch.setattr(lm.Network, "__module__", "__main__")  # sends the changed class to the tasks
+    lm.train(docs, words)
+    classes = words.frequent.classes[words.frequent.read("a b c d e f g a b c".split())]
+    assert sorted(map(int, (tmp_path / "gaps").read_text().split())) == sorted(classes)
+
+
 def test_documents_job(spark, small):
     texts = {r.doc_id: (r.text or "").lower().split() for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
     rows = lm.pseudo_likelihood_job(spark, small).collect()
