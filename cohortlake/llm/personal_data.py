@@ -7,7 +7,8 @@ before an identifier are a pattern. Patterns and identifiers form a graph that
 is scored in rounds: a pattern is as good as the share of its identifiers that
 are known, and an identifier as likely as its patterns are good. Text that has a
 format but fails its check counts against the patterns around it. Identifiers
-that good patterns surround are found wherever they occur.
+that good patterns surround are found wherever they occur, and make further
+patterns known. The rounds end when the scores have settled.
 """
 
 from __future__ import annotations
@@ -28,10 +29,11 @@ EMAIL, IP, CARD, PHONE = range(4)
 #: Known by its format, possible, or ruled out by its format's check.
 KNOWN, POSSIBLE, RULED_OUT = 1, 0, -1
 
-ROUNDS = 3
+#: Scores have settled when none rises by more than this in a round.
+SETTLED = 0.001
 #: Words of a pattern, and the characters before an identifier in which they stand.
 PATTERN_WORDS, PATTERN_REACH = 2, 60
-#: Fewest known identifiers behind a pattern, and the confidence from which an identifier is accepted.
+#: Fewest known or accepted identifiers behind a pattern, and the confidence from which an identifier is accepted.
 LEAST_KNOWN, ACCEPTED = 3, 0.8
 
 _domain = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -140,19 +142,35 @@ def accepted_identifiers(occurrences: DataFrame) -> DataFrame:
     """
     graph = saved(
         occurrences.where("pattern != ''").groupBy("kind", "pattern", "instance").agg(F.max("state").alias("state")), "patterns")
-    belief = F.when(F.col("state") == KNOWN, 1.0).when(F.col("state") == RULED_OUT, 0.0)
-    scored = graph.withColumn("belief", F.coalesce(belief, F.lit(0.0)))
-    for _ in range(ROUNDS):
-        good = (
-            scored.groupBy("kind", "pattern")
-            .agg((F.sum("belief") / (F.count("*") + 1)).alias("good"), F.sum((F.col("state") == KNOWN).cast("int")).alias("known"))
-            .where(F.col("known") >= LEAST_KNOWN).select("kind", "pattern", "good"))
+    open_ = graph.where(F.col("state") == POSSIBLE)
+    # Only identifiers with several patterns carry a score from one pattern to another.
+    several = open_.groupBy("kind", "instance").count().where("count > 1").select("kind", "instance")
+    shared = saved(open_.join(several, ["kind", "instance"]).select("kind", "pattern", "instance"), "patterns")
+    patterns = saved(
+        graph.groupBy("kind", "pattern").agg(
+            F.count("*").alias("all"), F.count_if(F.col("state") == KNOWN).alias("known"), F.count_if(F.col("state") == POSSIBLE).alias("possible"))
+        .where("possible > 0").withColumn("good", F.lit(0.0)), "patterns")
+    rise = 1.0
+    while rise > SETTLED:
         # An identifier is unlikely only if each of its patterns is wrong about it.
-        likely = (
-            graph.where(F.col("state") == POSSIBLE).join(good, ["kind", "pattern"]).groupBy("kind", "instance")
-            .agg((1 - F.exp(F.sum(F.log1p(-F.col("good"))))).alias("likely")))
-        scored = saved(graph.join(likely, ["kind", "instance"], "left").withColumn("belief", F.coalesce(belief, "likely", F.lit(0.0))), "patterns")
-    return scored.where((F.col("state") == POSSIBLE) & (F.col("belief") >= ACCEPTED)).select("kind", "instance").distinct()
+        edges = shared.join(patterns.where("good > 0").select("kind", "pattern", F.log1p(-F.col("good")).alias("wrong")), ["kind", "pattern"], "left").fillna(0.0, ["wrong"])
+        doubts = edges.groupBy("kind", "instance").agg(F.sum("wrong").alias("all_wrong"))
+        told = (
+            edges.join(doubts, ["kind", "instance"]).groupBy("kind", "pattern")
+            .agg(F.sum(1 - F.exp(F.col("all_wrong") - F.col("wrong"))).alias("by_others"),
+                 F.count_if(F.exp("all_wrong") <= 1 - ACCEPTED).alias("accepted")))
+        # A pattern's score and those of its identifiers depend on each other: this is where they meet, given the other patterns.
+        sure = F.coalesce("by_others", F.lit(0.0))
+        met = (F.col("known") + sure) / (F.col("all") + 1 - F.col("possible") + sure)
+        scored = saved(
+            patterns.join(told, ["kind", "pattern"], "left")
+            .withColumn("next", F.when(F.col("known") + F.coalesce("accepted", F.lit(0)) >= LEAST_KNOWN, met).otherwise(0.0))
+            .select("kind", "pattern", "all", "known", "possible", F.col("next").alias("good"), (F.col("next") - F.col("good")).alias("rise")), "patterns")
+        rise = scored.agg(F.max("rise")).first()[0] or 0.0
+        patterns = scored.drop("rise")
+    return (
+        open_.join(patterns.where("good > 0").select("kind", "pattern", "good"), ["kind", "pattern"]).groupBy("kind", "instance")
+        .agg(F.sum(F.log1p(-F.col("good"))).alias("wrong")).where(F.exp("wrong") <= 1 - ACCEPTED).select("kind", "instance"))
 
 
 def with_personal_data(docs: DataFrame, keep_text: bool = True) -> DataFrame:

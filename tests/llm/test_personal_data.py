@@ -54,6 +54,16 @@ def test_context_finds_looser_formats(calls):
     assert all(len(f) == 1 for t, f in found.items() if "+1" in t)
 
 
+def test_scores_settle_and_open_new_patterns(spark):
+    """Made-up graph: few known identifiers among many possible ones, some of which stand after other words too."""
+    seen = [(3, "my phone", i, pd_.KNOWN) for i in range(300)] + [(3, "my phone", i, pd_.POSSIBLE) for i in range(1000, 1700)]
+    seen += [(3, "ring me", i, pd_.POSSIBLE) for i in [*range(1000, 1010), 2000]]
+    seen += [(3, "a score", i, pd_.RULED_OUT) for i in range(3000, 3100)] + [(3, "a score", i, pd_.KNOWN) for i in range(3)] + [(3, "a score", 4000, pd_.POSSIBLE)]
+    rows = spark.createDataFrame(seen, "kind int, pattern string, instance long, state int")
+    found = {r.instance for r in pd_.accepted_identifiers(rows).collect()}
+    assert found == {*range(1000, 1700), 2000}
+
+
 def test_masking(calls):
     out = pd_.masked(calls)
     assert out.columns == calls.columns and pd_.masked(calls.limit(0)).count() == 0
