@@ -89,14 +89,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, wanted: int = NEIGHBOURS) ->
 
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in
     double precision; ties go to the smaller id. A query does not find rows of
-    its own id. Rows with a null id, and vectors that are null, zero or hold null
+    its own id, and repeated rows count once. Rows with a null id, and vectors that are null, zero or hold null
     or non-finite components take no part; vectors of different dimensions don't
     meet. Other columns are ignored.
     """
     finite = lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)
     usable = F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
     columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("dimension")]
-    vectors, queries = (df.select("vec_id", "embedding").where(usable).select(*columns) for df in (vectors, queries))
+    vectors, queries = (df.select("vec_id", "embedding").where(usable).distinct().select(*columns) for df in (vectors, queries))
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
     rows, length = vectors.agg(F.count("*"), F.max(norm)).first()
     blocks, parts = math.ceil(rows / BLOCK_VECTORS) or 1, math.ceil(queries.count() / BLOCK_QUERIES) or 1

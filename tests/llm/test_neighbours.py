@@ -50,6 +50,13 @@ def test_copies_and_odd_vectors(spark):
     assert neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_repeated_rows_take_no_places(spark):
+    vectors = np.random.default_rng(6).standard_normal((60, 8)).tolist()
+    df = spark.createDataFrame(list(enumerate(vectors)) * 2, "vec_id long, embedding array<double>")
+    got = collected(neighbours.nearest(df, df.where("vec_id % 20 = 0")))
+    assert {q: len({v for v, _ in found}) for q, found in got.items()} == {0: 20, 20: 20, 40: 20}
+
+
 def test_embeddings_job(spark, small):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{small}/embeddings.parquet").collect()]
     want = plain(rows, [r for r in rows if r[0] % 20 == 0])
