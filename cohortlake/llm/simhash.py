@@ -101,18 +101,19 @@ def linked_fingerprints(fingerprints: DataFrame, compared_together: int = COMPAR
 
 
 def near_copies(docs: DataFrame, compared_together: int = COMPARED_TOGETHER) -> DataFrame:
-    """``doc_id``, ``fp`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``fp``).
+    """``doc_id``, ``fp``, ``root`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``fp``).
 
     Documents whose fingerprints differ in at most four bits are linked, and
     ``component_id`` is the smallest ``doc_id`` reachable over links. Null ids
-    are never the smallest; a component with null ids only has a null id. Other
+    are never the smallest; a component with null ids only has a null id. ``root``
+    is a fingerprint that no other component has, also where ids repeat. Other
     columns are kept.
     """
     distinct = saved(docs.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     roots = components(linked_fingerprints(distinct, compared_together))
     rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return docs.join(rooted.join(groups, "root").select("fp", "component_id"), "fp")
+    return docs.join(rooted.join(groups, "root").select("fp", "root", "component_id"), "fp")
 
 
 def fingerprinted(docs: DataFrame) -> DataFrame:
@@ -128,9 +129,8 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     row, fp = fresh_name(docs, "row_number"), fresh_name(docs, "simhash")
     marked = saved(numbered(docs, row).withColumn(fp, _fingerprints("text")), "documents")
     copies = near_copies(marked.select("doc_id", F.col(row).alias("row"), F.col(fp).alias("fp")))
-    # Groups without any id are told apart by their fingerprints' own rows only.
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
-    kept = copies.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fp"))).agg(first.alias(row)).select(row)
+    kept = copies.groupBy("root").agg(first.alias(row)).select(row)
     return marked.join(kept, row, "left_semi").select(*docs.columns)
 
 

@@ -63,6 +63,13 @@ def test_one_row_of_each_group_stays(spark):
     assert simhash.without_near_copies(docs.limit(0)).count() == 0
 
 
+def test_groups_that_share_an_id_stay_apart(spark):
+    texts = ["the quick brown fox jumps over the lazy dog near the river bank today", "something else entirely that no animal has ever done here before now"]
+    rows = [(1, texts[0]), (2, texts[0]), (1, texts[1]), (3, texts[1])]
+    kept = simhash.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted((1, text) for text in texts)
+
+
 def test_documents_job(spark, tiny):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tiny}/documents.parquet").collect()}
     got = simhash.near_copies_job(spark, tiny).collect()
