@@ -38,8 +38,9 @@ class WordEncoder:
 
     For tokenizers that drop white space, lower-case, never join letters with
     other characters and mark the end of a word in its last piece. A text's ids
-    are then its words' ids in turn. Words with an apostrophe, a special token
-    or characters not in composed form go through the tokenizer unsplit.
+    are then its words' ids in turn. Words with an apostrophe, a special token,
+    characters not in composed form or a letter that is several characters in
+    lower case (the capital I with a dot) go through the tokenizer unsplit.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -65,7 +66,8 @@ class WordEncoder:
         for word in words:
             if word.isascii() and word.isalpha():
                 runs[word] = None
-            elif "'" in word or "<|" in word or not unicodedata.is_normalized("NFC", word):
+            elif "'" in word or "<|" in word or not word.isascii() and (
+                    len(word.lower()) != len(word) or not unicodedata.is_normalized("NFC", word)):
                 unsplit.append(word)
             else:
                 parts = _letters_and_rest(word)

@@ -30,6 +30,16 @@ def test_ids_equal_the_tokenizers_own(pieces):
         assert [p.start for p in own] == np.cumsum([0, *(p.length for p in own)])[:-1].tolist()
 
 
+def test_every_letter_alone_and_inside_a_word():
+    letters = [c for c in map(chr, range(0x20000)) if c.isalpha()]
+    words = [*letters, *(f"ab{c}cd" for c in letters), "İstanbul", "İİ", "DİYARBAKIR"]
+    path = packing.word_tokenizer_path()
+    with open(path, encoding="utf-8") as file:
+        got = packing.WordEncoder(file.read()).encode([f"on {word} off" for word in words])
+    want = Tokenizer.from_file(path).encode_batch_fast([f"on {word} off" for word in words], add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [encoding.ids for encoding in want]
+
+
 def test_sequences_are_gapless_and_full(pieces):
     end = {}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
