@@ -11,6 +11,7 @@ modification time, the order in which deliveries are reconciled.
 
 from __future__ import annotations
 
+import datetime as dt
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,6 +126,25 @@ def read_landed_reports(spark: SparkSession, root: str) -> DataFrame:
                        .alias("_metadata_file_modified_at"))
 
 
+def write_report_files(reports: DataFrame, root: str) -> str:
+    """Write nested reports as JSON files, one folder per level and date, one object per line."""
+    (reports.withColumn("report_level", F.col("level")).withColumn("report_date", F.col("date"))
+     .write.partitionBy("report_level", "report_date").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(root))
+    return root
+
+
+def read_report_files(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Nested reports of a date range from the files of ``write_report_files``; other dates' folders aren't opened.
+
+    Ids stay whole numbers and times keep their microseconds, since every field
+    is read as its declared type. Fields that an object lacks are NULL; a line
+    that isn't such an object fails the load.
+    """
+    rows = (spark.read.schema(f"{LANDED_REPORT_SCHEMA}, _metadata_file_modified_at timestamp, report_date date")
+            .option("mode", "FAILFAST").json(root))
+    return rows.where(F.col("report_date").between(F.lit(start), F.lit(end))).drop("report_date", "report_level")
+
+
 def read_sharded(spark: SparkSession, pattern: str, shard_col: str = "shard") -> DataFrame:
     """Every Parquet shard matching a path pattern as one table, schemas merged by name.
 
