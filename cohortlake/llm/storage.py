@@ -4,18 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from cohortlake.session import work_dir
+from cohortlake.sources.sinks import saved
 
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder under the session's shared work folder and read back.
-
-    This cuts the lineage: a lost executor costs the tasks it was running, not
-    the steps before the write, and every later read sees the same rows.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["fresh_name", "numbered", "saved"]
 
 
 def fresh_name(df: DataFrame, name: str) -> str:
