@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlake.plans.ads import dedup_reports
-from cohortlake.plans.installs import INSTALL_COLUMNS, empty_install_target, install_attributes, merge_installs
+from cohortlake.plans.ads import LEVEL_KEYS, dedup_reports
+from cohortlake.plans.installs import empty_install_target, install_attributes, merge_installs
 from cohortlake.plans.querylog import flatten_query_log
 from cohortlake.plans.subscriptions import subscription_events
 from cohortlake.session import work_dir
-from cohortlake.sources.sinks import current_version, version_label, write_version
+from cohortlake.sources.parts import merge_parts, part_folders, read_parts
+from cohortlake.sources.sinks import current_version, version_label
 from cohortlake.sources.tables import table_path
 
 
@@ -57,25 +59,27 @@ def query_log_stream(spark: SparkSession, audit_path: str, sink: str, checkpoint
     return _trigger(writer, available_now, interval).start(sink)
 
 
-# --- versioned tables updated per micro-batch --------------------------------------------------
+# --- keyed tables updated per micro-batch ------------------------------------------------------
 
 def last_batch(spark: SparkSession, table_dir: str) -> tuple[int, str | None]:
-    """The id and folder of the last applied micro-batch (-1 and None before the first)."""
+    """The id and index folder of the last applied micro-batch (-1 and None before the first)."""
     path = current_version(spark, table_dir)
     return (int(version_label(path)), path) if path else (-1, None)
 
 
 def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    _, path = last_batch(spark, table_dir)
-    return spark.read.parquet(path) if path else None
+    """All rows of the table after the last applied micro-batch."""
+    folders = part_folders(spark, table_dir)
+    if not folders:
+        return None
+    schema = spark.read.parquet(next(iter(folders.values()))).schema
+    return read_parts(spark, table_dir, schema, "part").drop("part")
 
 
-def _versioned_batch(spark: SparkSession, table_dir: str, batch_id: int, build) -> None:
-    done, current = last_batch(spark, table_dir)
-    if batch_id <= done:
-        return
-    prior = spark.read.parquet(current) if current else None
-    write_version(spark, build(prior), table_dir, label=str(batch_id))
+def _versioned_batch(spark: SparkSession, table_dir: str, batch_id: int, apply: Callable[[str], None]) -> None:
+    """Call ``apply`` with the batch's label, unless the batch is already in the table."""
+    if batch_id > last_batch(spark, table_dir)[0]:
+        apply(str(batch_id))
 
 
 def install_dimension_stream(spark: SparkSession, events_path: str, table_dir: str, checkpoint: str,
@@ -85,20 +89,16 @@ def install_dimension_stream(spark: SparkSession, events_path: str, table_dir: s
 
     Each micro-batch is staged per device and merged into the stored
     dimension with the daily merge's rules; ``updated_at`` is the batch's
-    processing time.
+    processing time. Only the parts that hold the batch's devices are rewritten.
     """
     rows = read_stream_table(spark, events_path, max_files_per_trigger) \
         .where((F.col("app") == app) & F.col("device_vendor_id").isNotNull())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        stage = install_attributes(batch)
-
-        def build(prior):
-            target = prior if prior is not None else empty_install_target(spark)
-            return merge_installs(target, stage, now).select(*INSTALL_COLUMNS)
-
-        _versioned_batch(spark, table_dir, batch_id, build)
+        _versioned_batch(spark, table_dir, batch_id, lambda label: merge_parts(
+            spark, install_attributes(batch), ["device_vendor_id"], table_dir,
+            lambda stored, stage: merge_installs(stored, stage, now), empty_install_target(spark).schema, label))
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -109,18 +109,17 @@ def latest_report_stream(spark: SparkSession, reports_path: str, table_dir: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the last delivery of every report row in a stored table updated per micro-batch.
 
-    The batch and the stored rows are reduced together with the latest-delivery
-    order, so an older delivery arriving later never replaces a newer one, and
-    applying a batch twice would change nothing.
+    The batch and the stored rows of its keys are reduced together with the
+    latest-delivery order, so an older delivery arriving later never replaces a
+    newer one, and applying a batch twice would change nothing. Parts without
+    any of the batch's keys are left as they are.
     """
     reports = read_stream_table(spark, reports_path, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        def build(prior):
-            rows = batch if prior is None else prior.unionByName(batch)
-            return dedup_reports(rows, level)
-
-        _versioned_batch(spark, table_dir, batch_id, build)
+        _versioned_batch(spark, table_dir, batch_id, lambda label: merge_parts(
+            spark, dedup_reports(batch, level), ["feed", *LEVEL_KEYS[level]], table_dir,
+            lambda stored, stage: dedup_reports(stored.unionByName(stage), level), batch.schema, label))
 
     writer = reports.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -162,7 +161,7 @@ def ad_report_latest_stream_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _latest_reports_sql() -> str:
-    from cohortlake.plans.ads import LEVEL_KEYS, _dedup_sql
+    from cohortlake.plans.ads import _dedup_sql
     return _dedup_sql("ad_keyword_reports", LEVEL_KEYS["keyword"], "keyword")
 
 
