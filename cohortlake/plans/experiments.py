@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import add_days, as_date, date_lit
+from cohortlake.operators.bitmaps import day_bits, days_set
 from cohortlake.operators.skew import hot_keys, materialize, salted_join
 from cohortlake.plans import defaults
 from cohortlake.plans.devices import device_attributes
@@ -46,11 +47,15 @@ def experiment_outcomes(events: DataFrame, as_of: dt.datetime = defaults.AS_OF,
                         hot_keys(devices, ["device_vendor_id"]), ["event_time", "event_name"]) \
         .where(F.col("event_time") > F.col("exp_start_at"))
     within30 = F.col("event_time") <= add_days(F.col("exp_start_at"), 30)
+    bitmaps = {"active_days_total": day_bits(F.col("event_date"), since, as_date(as_of)),
+               "active_days_d30": day_bits(F.when(within30, F.col("event_date")), since, as_date(as_of))}
     activity = after.groupBy(*keys).agg(
-        F.countDistinct("event_date").alias("active_days_total"),
-        F.countDistinct(F.when(within30, F.col("event_date"))).alias("active_days_d30"),
+        *(word.alias(f"{name}_{i}") for name, words in bitmaps.items() for i, word in enumerate(words)),
         F.count(F.when(F.col("event_name").isin("edit_asset", "share_action"), 1)).alias("edit_and_share_total"),
         F.count(F.when(F.col("event_name") == "premium_purchase_success", 1)).alias("premium_purchase_success_total"))
+    activity = activity.select(
+        *keys, *(days_set([F.col(f"{name}_{i}") for i in range(len(words))]).alias(name) for name, words in bitmaps.items()),
+        "edit_and_share_total", "premium_purchase_success_total")
     devices = devices.select("device_vendor_id", "installed_at", "country", "trial_started_at", "paid_started_at")
     act = activity.select(*[F.col(c).alias(f"_a_{c}") for c in activity.columns])
     # NULL variants are a group of their own, so the variant matches NULL-safely.

@@ -331,25 +331,43 @@ def activation_episodes(subs: DataFrame, gap_days: int = 60,
 
     An episode opens on a subscriber's first payment or after a gap of more
     than ``gap_days`` calendar days; its id is the subscriber and the payment
-    number that opened it. One window per subscriber (a payment history).
+    number that opened it.
+
+    The history of a subscriber with very many payments is scanned in pieces,
+    one per day. Each piece numbers its own payments; what comes before it (how
+    many payments, the last one's time and the last episode) is carried in from
+    one summary row per piece.
     """
     rows = subs.where(F.col("revenue_usd").isNotNull() & F.col("subscriber_id").isNotNull()
                       & (F.col("event_time") >= ts_lit(since)))
-    w = Window.partitionBy("subscriber_id").orderBy("event_time", "transaction_id", "event_name", "revenue_usd")
-    step = rows.select(
-        "subscriber_id", "event_name", "event_time", "revenue_usd", "transaction_id",
-        F.lag("event_time").over(w).alias("last_event_time"),
-        F.row_number().over(w).cast("int").alias("payment_count"),
+    hot = materialize(hot_keys(rows.groupBy("subscriber_id").agg(F.count("*").alias("_rows")), ["subscriber_id"]))
+    piece = F.when(F.col("_hot"), F.unix_date(F.to_date("event_time"))).otherwise(0)
+    # The list of such subscribers is at most all rows over the threshold long.
+    rows = rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "subscriber_id", "left").withColumn("_piece", piece)
+    keys = ["subscriber_id", "_piece"]
+    before = Window.partitionBy("subscriber_id").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*keys).orderBy("event_time", "transaction_id", "event_name", "revenue_usd")
+
+    counted = rows.where("_hot").groupBy(*keys).agg(F.count("*").alias("_n"), F.max("event_time").alias("_end")).select(
+        *keys, F.sum("_n").over(before).alias("_earlier"), F.max("_end").over(before).alias("_earlier_time"))
+    step = rows.join(counted, keys, "left").select(
+        *keys, "_hot", "event_name", "event_time", "revenue_usd", "transaction_id",
+        F.coalesce(F.lag("event_time").over(w), "_earlier_time").alias("last_event_time"),
+        (F.row_number().over(w) + F.coalesce("_earlier", F.lit(0))).cast("int").alias("payment_count"),
     ).withColumn("payment_date_diff",
                  F.datediff(F.to_date("event_time"), F.to_date("last_event_time")).cast("bigint"))
     opens = (F.col("payment_count") == 1) | (F.col("payment_date_diff") > gap_days)
     step = step.withColumn("sub_status", F.when(opens, "activation")) \
                .withColumn("activation_mark", F.when(opens, F.col("payment_count")))
+
+    opened = step.where("_hot").groupBy(*keys).agg(F.max("activation_mark").alias("_mark")).select(
+        *keys, F.max("_mark").over(before).alias("_earlier_mark"))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return step.withColumn(
-        "sub_activation_id",
-        F.concat(F.col("subscriber_id"), F.lit("-"),
-                 F.last("activation_mark", ignorenulls=True).over(upto).cast("string")))
+    episode = F.coalesce(F.last("activation_mark", ignorenulls=True).over(upto), "_earlier_mark")
+    return step.join(opened, keys, "left").select(
+        "subscriber_id", "event_name", "event_time", "revenue_usd", "transaction_id", "last_event_time", "payment_count",
+        "payment_date_diff", "sub_status", "activation_mark",
+        F.concat(F.col("subscriber_id"), F.lit("-"), episode.cast("string")).alias("sub_activation_id"))
 
 
 def activation_episodes_job(spark: SparkSession, base: str) -> DataFrame:

@@ -58,3 +58,15 @@ def test_salted_revenue_curves_unchanged(spark, small):
     finally:
         spark.conf.unset(HOT_KEY_ROWS_CONF)
         spark.conf.unset(SALT_BUCKETS_CONF)
+
+
+def test_hot_subscribers_change_nothing(spark, small):
+    from cohortlake.plans import attribution, subscriptions
+    spark.conf.set(HOT_KEY_ROWS_CONF, "2")
+    spark.conf.set(SALT_BUCKETS_CONF, "3")
+    try:
+        assert_same(attribution.attributed_ltv_job(spark, small), duck(small), attribution.ATTRIBUTED_LTV_SQL)
+        assert_same(subscriptions.activation_episodes_job(spark, small), duck(small), subscriptions.ACTIVATION_EPISODES_SQL)
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_CONF)
+        spark.conf.unset(SALT_BUCKETS_CONF)
