@@ -3,15 +3,15 @@
 An exposure is a participation event naming an experiment and a variant in
 its properties. Per device, experiment and variant the job records the first
 exposure, whether the device was a new install at the time, and conversions
-and activity strictly after exposure. No significance test is computed; the
-summary reports participants and outcome rates per variant.
+and activity strictly after exposure. The summary reports participants and outcome
+rates per variant; a second report tells which variants truly differ.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import add_days, as_date, date_lit
@@ -91,6 +91,53 @@ def experiment_variant_summary(outcomes: DataFrame) -> DataFrame:
         F.sum("premium_purchase_success_total").cast("bigint").alias("purchases"))
 
 
+#: Outcomes that variants are compared by.
+COMPARED = {"trial": "post_exp_trial_start", "paid": "post_exp_paid_start", "active_days": "active_days_d30"}
+
+
+def two_sided_probability(z: Column) -> Column:
+    """How likely a standard normal value is to lie at least ``z`` from 0; 0 below one in 10^9.
+
+    The error function's power series, with enough terms for all ``z`` up to
+    6.2, beyond which the result is 0.
+    """
+    x = F.least(z, F.lit(6.2)) / F.sqrt(F.lit(2.0))
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(120)), F.struct(x.alias("term"), x.alias("sum")),
+        lambda a, k: F.struct((a["term"] * 2 * x * x / (2 * k + 1)).alias("term"), (a["sum"] + a["term"] * 2 * x * x / (2 * k + 1)).alias("sum")),
+        lambda a: a["sum"])
+    p = 1 - 2 / F.sqrt(F.pi()) * F.exp(-x * x) * series
+    return F.when(p < 1e-9, 0.0).otherwise(p)
+
+
+def experiment_significance(outcomes: DataFrame) -> DataFrame:
+    """Every two variants of an experiment compared by trials, purchases and active days.
+
+    Devices that saw several variants of an experiment tell nothing about either
+    and are left out. Means and variances come from one aggregate; only these few
+    rows per experiment are paired.
+    """
+    device = ["experiment_name", "device_vendor_id"]
+    named = outcomes.where(F.col("variant_name").isNotNull())
+    single = named.groupBy(*device).agg(F.min("variant_name").alias("variant"), F.max("variant_name").alias("other"),
+                                        *(F.max(c).cast("double").alias(name) for name, c in COMPARED.items())).where("variant = other")
+    facts = single.groupBy("experiment_name", "variant").agg(F.count("*").alias("devices"), F.array(*(
+        F.struct(F.lit(name).alias("metric"), F.avg(name).alias("mean"), F.var_samp(name).alias("variance")) for name in COMPARED)).alias("facts"))
+    rows = facts.select("experiment_name", "variant", "devices", F.inline("facts"))
+    a, b = (rows.select("experiment_name", "metric", *(F.col(c).alias(f"{c}_{side}") for c in ("variant", "devices", "mean", "variance"))) for side in "ab")
+    pairs = a.join(b, ["experiment_name", "metric"]).where("variant_a < variant_b")
+    error = F.sqrt(F.col("variance_a") / F.col("devices_a") + F.col("variance_b") / F.col("devices_b"))
+    difference, known = F.col("mean_b") - F.col("mean_a"), F.when(error > 0, error)
+    return pairs.select(
+        "experiment_name", "metric", "variant_a", "variant_b", "devices_a", "devices_b", "mean_a", "mean_b", difference.alias("difference"),
+        (difference - 1.96 * known).alias("low"), (difference + 1.96 * known).alias("high"),
+        F.when(error > 0, two_sided_probability(F.abs(difference) / known)).alias("p_value"))
+
+
+def experiment_significance_job(spark: SparkSession, base: str) -> DataFrame:
+    return experiment_significance(experiment_outcomes(read_table(spark, base, "app_events"), defaults.AS_OF))
+
+
 def experiment_outcomes_job(spark: SparkSession, base: str) -> DataFrame:
     """Replace the experiment table."""
     return publish_table(spark, experiment_outcomes(read_table(spark, base, "app_events"), defaults.AS_OF),

@@ -7,10 +7,12 @@ connected components are the people.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortlake.operators.graph import components
-from cohortlake.sources.sinks import saved
+from cohortlake.sources.sinks import saved, write_version
 from cohortlake.sources.tables import read_table
 
 #: An advertising id that says only that tracking is limited.
@@ -50,5 +52,53 @@ def person_devices(events: DataFrame) -> DataFrame:
         "device_vendor_id", "person_id", "person_devices", F.coalesce("person_subscribers", F.lit(0)).alias("person_subscribers"))
 
 
+def people_to_erase(events: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All devices (``device``) of the people who own a requested ``device_vendor_id``, and all ids (``id``) on their events."""
+    people = saved(person_devices(events).select("device_vendor_id", "person_id"), "people")
+    persons = people.join(requests.select("device_vendor_id").distinct(), "device_vendor_id").select("person_id").distinct()
+    devices = saved(people.join(persons, "person_id").select(F.col("device_vendor_id").alias("device")), "erased-devices")
+    ids = linking(device_ids(events)).join(devices, F.col("device_vendor_id") == F.col("device"), "left_semi").select("id").distinct()
+    return devices, saved(ids, "erased-ids")
+
+
+#: Per table, its columns that identify a person and what they hold.
+IDENTIFIERS = {
+    "app_events": {"device_vendor_id": "device", "subscriber_id": "id", "idfa": "id"},
+    "attribution_touches": {"device_uid": "device in any case"},
+    "billing_events": {"original_transaction_id": "id"},
+    "subscription_statuses": {"original_transaction_id": "id"},
+    "billing_exports": {"original_store_transaction_id": "id"},
+}
+
+
+def erase_people(spark: SparkSession, tables: dict[str, DataFrame], requests: DataFrame, out_dir: str) -> DataFrame:
+    """Rewrite every table without the people who asked for it; report rows before, erased and after per table.
+
+    Rows whose ids are null or belong to nobody who asked stay as they are and as
+    often as they were. The new tables are searched once more, and an id that is
+    still in one of them is an error.
+    """
+    devices, ids = people_to_erase(tables["app_events"], requests)
+    keys = {"device": devices.select(F.col("device").alias("_key")), "id": ids.select(F.col("id").alias("_key")),
+            "device in any case": devices.select(F.lower("device").alias("_key")).distinct()}
+
+    def matched(table: DataFrame, column: str, kind: str, how: str) -> DataFrame:
+        value = F.lower(table[column]) if kind == "device in any case" else table[column]
+        return table.join(keys[kind], value == F.col("_key"), how)
+
+    report = []
+    for name, table in tables.items():
+        left = table
+        for column, kind in IDENTIFIERS[name].items():
+            left = matched(left, column, kind, "left_anti")
+        written = spark.read.schema(table.schema).parquet(write_version(spark, left, os.path.join(out_dir, name), description="without erased people"))
+        for column, kind in IDENTIFIERS[name].items():
+            if not matched(written, column, kind, "left_semi").isEmpty():
+                raise RuntimeError(f"{name}.{column} still holds ids that should be erased")
+        before, after = table.count(), written.count()
+        report.append((name, before, before - after, after))
+    return spark.createDataFrame(report, "table_name string, rows_before long, rows_erased long, rows_after long")
+
+
 def person_devices_job(spark: SparkSession, base: str) -> DataFrame:
     return person_devices(read_table(spark, base, "app_events"))

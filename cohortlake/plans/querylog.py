@@ -56,6 +56,27 @@ def flatten_query_log(audit: DataFrame) -> DataFrame:
     )
 
 
+def table_usage(view: DataFrame) -> DataFrame:
+    """Per table and month: the queries that read it, their users and billed megabytes, and the last read.
+
+    A query counts once for every table it names, in full for each.
+    """
+    tables = F.try_parse_json("ref_tables").try_cast("array<variant>")
+    names = F.transform(F.filter(tables, lambda t: F.schema_of_variant(t) == "STRING"), lambda t: F.try_variant_get(t, "$", "string"))
+    reads = view.select(F.explode(F.array_distinct(names)).alias("table_name"), F.to_date(F.date_trunc("month", "event_ts")).alias("month"),
+                        "user", "mb_billed", "event_ts")
+    # One row per user first: heavy tables combine within tasks and no read is copied to count users.
+    per_user = reads.groupBy("table_name", "month", "user").agg(
+        F.count("*").alias("queries"), F.sum("mb_billed").alias("mb_billed"), F.max("event_ts").alias("last_read_at"))
+    return per_user.groupBy("table_name", "month").agg(
+        F.sum("queries").alias("queries"), F.count("user").alias("users"), F.coalesce(F.sum("mb_billed"), F.lit(0.0)).alias("mb_billed"),
+        F.max("last_read_at").alias("last_read_at"))
+
+
+def warehouse_table_usage_job(spark: SparkSession, base: str) -> DataFrame:
+    return table_usage(flatten_query_log(read_table(spark, base, "audit_log")))
+
+
 def query_log_flatten_job(spark: SparkSession, base: str) -> DataFrame:
     """The view computed in batch over the whole audit log."""
     return flatten_query_log(read_table(spark, base, "audit_log"))
@@ -93,3 +114,13 @@ select protopayload_auditlog.authenticationInfo.principalEmail as "user", "times
   try_cast({_jf('jobStats.queryStats.totalBilledBytes')} as double) / 1000000.0 as mb_billed
 from a
 """
+
+WAREHOUSE_TABLE_USAGE_SQL = f"""
+with v as ({QUERY_LOG_VIEW_SQL}),
+r as (select distinct insert_id, "user", event_ts, mb_billed, json_extract_string(t, '$') as table_name
+      from (select *, unnest(cast(ref_tables as json[])) as t from v where json_type(try(json(ref_tables))) = 'ARRAY')
+      where json_type(t) = 'VARCHAR')
+select table_name, cast(date_trunc('month', event_ts at time zone 'UTC') as date) as month, count(*) as queries,
+  count(distinct "user") as users, coalesce(sum(mb_billed), 0) as mb_billed, max(event_ts) as last_read_at
+from r group by 1, 2
+"""

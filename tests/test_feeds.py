@@ -98,3 +98,36 @@ def test_sharded_read_and_empty_tables(spark, small, tmp_path):
     assert "traffic_share" in both.columns
     paths = create_empty_tables(spark, str(tmp_path), {"campaigns": "spend_date string, campaign_id bigint"}, "_backfill")
     assert spark.read.parquet(paths["campaigns"]).count() == 0
+
+
+def _write_logs(events, root):
+    first = events.where("event_date < '2024-07-01'").drop("model").withColumnRenamed("premium_status", "status")
+    first.withColumn("event_time", F.date_format("event_time", "yyyy-MM-dd HH:mm:ss.SSSSSS")).withColumn("layout", F.lit(1)) \
+        .write.partitionBy("app", "layout").parquet(root)
+    events.where("event_date >= '2024-07-01'").withColumn("layout", F.lit(2)).write.mode("append").partitionBy("app", "layout").parquet(root)
+
+
+def test_event_logs_of_both_layouts(spark, tmp_path):
+    from cohortlake.plans import feeds
+    # Made-up events for the test.
+    at = dt.datetime(2024, 1, 1, 1, 2, 3, 456789)
+    rows = [("d", None, "", "s", " Ünï\n\"q\" ", at, dt.date(2024, month, 1), "free", None, "", "ios", "phone", "1.0", "{\"a\":\r\n1}", app)
+            for month in (1, 9) for app in ("text_ios", "photo_ios") for _ in range(2)]
+    rows.append(("d", "", *rows[0][2:]))
+    events = spark.createDataFrame(rows, feeds.EVENT_SCHEMA)
+    logs, table = f"{tmp_path}/logs", f"{tmp_path}/table"
+    _write_logs(events, logs)
+    want = sorted({(*r[:11], r[11] if r[6].month == 9 else None, *r[12:]) for r in rows}, key=repr)
+    for _ in range(2):
+        loaded = feeds.load_event_logs(spark, logs, table)
+        assert sorted(map(tuple, loaded.collect()), key=repr) == want and len(want) == 5
+    _write_logs(events.where("event_date >= '2024-07-01'"), f"{tmp_path}/second-only")
+    assert feeds.load_event_logs(spark, f"{tmp_path}/second-only", table).count() == 5
+
+
+def test_event_logs_match_sql(spark, odd, tmp_path):
+    from cohortlake.plans import feeds
+    from cohortlake.sources.tables import read_table
+    from tests.conftest import assert_same, duck
+    _write_logs(read_table(spark, odd, "app_events"), f"{tmp_path}/logs")
+    assert_same(feeds.load_event_logs(spark, f"{tmp_path}/logs", f"{tmp_path}/table"), duck(odd), feeds.APP_EVENT_LOG_LOAD_SQL)

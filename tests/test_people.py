@@ -52,3 +52,19 @@ def test_people_of_the_event_log(spark, small, odd):
 def test_feature_adoption(spark, small, odd):
     for base in (small, odd):
         assert_same(adoption.feature_adoption_job(spark, base), duck(base), adoption.FEATURE_ADOPTION_SQL)
+
+
+def test_erasure_covers_the_whole_person_in_every_table(spark, tmp_path):
+    schemas = {"app_events": "device_vendor_id string, subscriber_id string, idfa string, n int", "attribution_touches": "device_uid string",
+               "billing_events": "original_transaction_id string", "subscription_statuses": "original_transaction_id string",
+               "billing_exports": "original_store_transaction_id string"}
+    # Made-up ids: "ask" shares a subscription with "other", which shares an ad id with a row without a device.
+    rows = {"app_events": [("ask", "s1", None, 1), ("other", "s1", "x", 1), (None, None, "x", 1), ("else", "s2", people.NO_AD_ID, 1),
+                           ("else", "s2", people.NO_AD_ID, 1), ("ask", None, people.NO_AD_ID, 2), (None, None, None, 3), ("ASK", None, None, 4)],
+            "attribution_touches": [("ASK",), ("Other",), ("else",), (None,)], "billing_events": [("s1",), ("s1",), ("s2",), (None,)],
+            "subscription_statuses": [("s2",), ("S1",)], "billing_exports": [("s1",)]}
+    tables = {name: spark.createDataFrame(rows[name], schema) for name, schema in schemas.items()}
+    requests = spark.createDataFrame([("ask",), ("ask",), ("unknown",), (None,)], "device_vendor_id string")
+    report = {r.table_name: tuple(r)[1:] for r in people.erase_people(spark, tables, requests, str(tmp_path)).collect()}
+    assert report == {"app_events": (8, 4, 4), "attribution_touches": (4, 2, 2), "billing_events": (4, 2, 2),
+                      "subscription_statuses": (2, 0, 2), "billing_exports": (1, 1, 0)}
