@@ -33,7 +33,7 @@ from cohortlake.sources.tables import read_table
 
 WINDOW = 20
 #: Words of an anchor.
-ANCHOR = 8
+ANCHOR = 5
 #: Different passages of one anchor up to which they meet in a shard.
 CROWDED = 2_000
 #: Passages of a shard, on average (about 60 MB as an automaton).
@@ -191,23 +191,27 @@ def repeated_windows(docs: DataFrame, crowded: int = CROWDED, shard_passages: in
     """``doc``, ``place`` and ``size``: runs of windows that start earlier in the corpus too; ``docs`` as by ``_identified``."""
     found = saved(docs.select("doc", "copy", "text").mapInArrow(
         _anchored, "anchor long, content long, doc long, place long, size long"), "passages")
-    different = found.groupBy("anchor", "content").agg(
-        F.min(F.struct("doc", "place", "size")).alias("first"), F.count("*").alias("copies"))
-    anchors = different.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("copies").alias("rows")).where("rows > 1")
-    shared = saved(different.join(anchors.drop("rows"), "anchor"), "shared-passages")
-
-    copies = (found.join(shared.where("copies > 1").select("anchor", "content", "first"), ["anchor", "content"])
+    # Most anchors occur once; nothing else of their passages is moved again.
+    often = found.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").select("anchor")
+    repeated = saved(found.join(often, "anchor"), "repeated-anchors")
+
+    # Equal passages have equal anchors, so the passage's own hash is key enough.
+    different = saved(repeated.groupBy("content").agg(
+        F.min(F.struct("doc", "place", "size", "anchor")).alias("first"), F.count("*").alias("copies")), "different-passages")
+    copies = (repeated.select("content", "doc", "place", "size").join(different.where("copies > 1").select("content", "first"), "content")
               .where("doc != first.doc or place != first.place").select("doc", "place", "size"))
 
-    compared = shared.where("contents > 1").select("first.*", "anchor", (F.col("contents") > crowded).alias("crowded"))
+    firsts = different.select("first.*")
+    contents = firsts.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
+    compared = firsts.join(contents, "anchor").withColumn("crowded", F.col("contents") > crowded)
     wanted = _per_document(compared, "place", "size", "anchor", "crowded")
-    firsts = saved(docs.join(wanted, ["doc", "copy"]).select("doc", "copy", "text", "found").mapInArrow(
+    compared = saved(docs.join(wanted, ["doc", "copy"]).select("doc", "copy", "text", "found").mapInArrow(
         _with_words, "anchor long, doc long, place long, size long, words binary"), "first-passages")
-    shards = max(1, firsts.where("words is not null").count() // shard_passages)
-    earlier = (firsts.where("words is not null").groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
+    shards = max(1, compared.where("words is not null").count() // shard_passages)
+    earlier = (compared.where("words is not null").groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
                .applyInArrow(_found_earlier, "doc long, place long, size long"))
 
-    windows = firsts.where("words is null")
+    windows = compared.where("words is null")
     first = windows.groupBy("anchor").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("rows")).where("rows > 1")
     single = windows.join(first, "anchor").where("doc != first.doc or place != first.place").select("doc", "place", "size")
     return copies.union(earlier).union(single)
