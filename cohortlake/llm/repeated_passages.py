@@ -191,8 +191,9 @@ def repeated_windows(docs: DataFrame, crowded: int = CROWDED, shard_passages: in
     """``doc``, ``place`` and ``size``: runs of windows that start earlier in the corpus too; ``docs`` as by ``_identified``."""
     found = saved(docs.select("doc", "copy", "text").mapInArrow(
         _anchored, "anchor long, content long, doc long, place long, size long"), "passages")
-    # Most anchors occur once; nothing else of their passages is moved again.
-    often = found.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").select("anchor")
+    # Most anchors occur once; nothing else of their passages is moved again. Counts are
+    # written before they are joined, so that Spark may split the join of a very common anchor.
+    often = saved(found.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").select("anchor"), "common-anchors")
     repeated = saved(found.join(often, "anchor"), "repeated-anchors")
 
     # Equal passages have equal anchors, so the passage's own hash is key enough.
@@ -202,7 +203,7 @@ def repeated_windows(docs: DataFrame, crowded: int = CROWDED, shard_passages: in
               .where("doc != first.doc or place != first.place").select("doc", "place", "size"))
 
     firsts = different.select("first.*")
-    contents = firsts.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
+    contents = saved(firsts.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1"), "contested-anchors")
     compared = firsts.join(contents, "anchor").withColumn("crowded", F.col("contents") > crowded)
     wanted = _per_document(compared, "place", "size", "anchor", "crowded")
     compared = saved(docs.join(wanted, ["doc", "copy"]).select("doc", "copy", "text", "found").mapInArrow(
