@@ -70,7 +70,44 @@ PERFORMANCE OF THIS SOFTWARE.""",
 }
 
 
+_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
+required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""
+
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+_GNU_HEADER = """This program is free software; you can redistribute it and/or modify it under the terms of the {name} as
+published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."""
+
+_GNU_OPENING = """{name} Version {version}, {date} Everyone is permitted to copy and distribute verbatim copies of this
+license document, but changing it is not allowed."""
+
+#: Name, version and date of the GNU licences.
+_GNU = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+}
+
+#: Headers of source files, and for licences of many pages the lines that their texts open with.
+HEADERS = [
+    ("Apache-2.0", _APACHE_HEADER),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("MPL-2.0", _MPL_HEADER),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity"),
+    *((licence, text.format(name=name, version=version, date=date))
+      for licence, (name, version, date) in _GNU.items() for text in (_GNU_HEADER, _GNU_OPENING)),
+]
+
+
 def templates() -> list[tuple[str, str]]:
     """Licence name and text of every template."""
     notices = [(licence, notice.format(name)) for licence, name in NAMES.items() for notice in NOTICES]
-    return notices + list(TEXTS.items())
+    return notices + HEADERS + list(TEXTS.items())
