@@ -1,12 +1,11 @@
 """Near-duplicate documents by the Hamming distance of their 64-bit SimHash fingerprints.
 
 Two fingerprints that differ in at most four bits agree in at least four of
-their eight bytes. An inverted index on positional bytes therefore finds every
-link by counting: only pairs that share four bytes at the same positions can
-qualify. A list for one byte at one position would hold a 256th of all
-fingerprints, so the count is built into the index instead: its entries are
-four positional bytes at a time, where exactly the pairs with four or more
-shared bytes meet. Their full distance is then checked.
+their eight bytes. An inverted index on positional bytes brings such pairs
+together: an entry has the fingerprints with the same bytes at three positions. 20
+of the 56 choices of three positions are enough, as any four positions contain one
+of them. For each pair in an entry all shared positional bytes are tallied, and
+only pairs that share at least four have their bits compared.
 
 Equal fingerprints are one entry, however many documents have them. An entry
 with too many different fingerprints for one task is left to a second exact way:
@@ -32,6 +31,8 @@ from cohortlake.sources.tables import read_table
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
+#: Positional bytes that fingerprints within that distance share at least.
+LEAST_SHARED = 8 - MAX_DISTANCE
 #: Fingerprints of one index entry that a task compares with each other; larger entries take the other exact way.
 COMPARED_TOGETHER = 5_000
 
@@ -55,6 +56,19 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     return pa.array([fingerprint(text.as_py()) for text in texts], pa.int64())
 
 
+def indexed_places() -> list[tuple[int, ...]]:
+    """Choices of three of the eight byte positions, one of which is in any four positions.
+
+    The positions are dealt to three parts in a circle. A choice has three of one
+    part, or two of one part and one of the next.
+    """
+    def chosen(places: tuple[int, ...]) -> bool:
+        parts = [place % 3 for place in places]
+        return any(parts.count(part) + (parts.count((part + 1) % 3) == 1) == 3 for part in range(3))
+
+    return [places for places in combinations(range(8), 3) if chosen(places)]
+
+
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each group of fingerprints, a link from every connected one to the first that reaches it."""
     for batch in batches:
@@ -65,7 +79,9 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 root, left = left[0], left[1:]
                 reached = [root]
                 while reached and len(left):
-                    near = np.bitwise_count((left ^ reached.pop()).view(np.uint64)) <= MAX_DISTANCE
+                    apart = left ^ reached.pop()
+                    near = np.count_nonzero(apart.view(np.uint8).reshape(-1, 8) == 0, axis=1) >= LEAST_SHARED
+                    near[near] = np.bitwise_count(apart[near].view(np.uint64)) <= MAX_DISTANCE
                     if near.any():
                         found.append(np.stack([np.full(near.sum(), root), left[near]]))
                         reached += left[near].tolist()
@@ -83,7 +99,7 @@ def _around(value: str) -> Column:
 
 def linked_fingerprints(fingerprints: DataFrame, compared_together: int = COMPARED_TOGETHER) -> DataFrame:
     """Links (``a``, ``b``) that connect all of the distinct values ``fp`` within four bits of each other."""
-    masks = [sum(0xFF << 8 * place for place in places) for places in combinations(range(8), 8 - MAX_DISTANCE)]
+    masks = [sum(0xFF << 8 * place for place in places) for places in indexed_places()]
     signed = np.array(masks, np.uint64).view(np.int64).tolist()
     entries = fingerprints.select("fp", F.posexplode(F.array(*(F.col("fp").bitwiseAND(F.lit(mask)) for mask in signed))).alias("places", "bytes"))
     size = F.count("*").over(Window.partitionBy("places", "bytes"))

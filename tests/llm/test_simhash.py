@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -36,6 +37,12 @@ def test_fingerprint_follows_its_definition(text):
     assert simhash.fingerprint(text) % (1 << 64) == plain_fingerprint(text)
 
 
+def test_any_shared_bytes_are_indexed():
+    indexed = simhash.indexed_places()
+    assert len(indexed) == 20
+    assert all(any(set(places) <= set(shared) for places in indexed) for shared in combinations(range(8), simhash.LEAST_SHARED))
+
+
 @pytest.mark.parametrize("compared_together", [5_000, 3])
 def test_components_equal_brute_force(spark, compared_together):
     rng = random.Random(5)
