@@ -27,8 +27,8 @@ from cohortlake.llm.labels import SAMPLE_ROWS, held_out, labelled_sample
 from cohortlake.sources.tables import read_table
 
 GOOD_SCORE = 0.5
-#: Fewest sampled documents with an n-gram, and the most n-grams of a model.
-LEAST_DOCUMENTS, MOST_GRAMS = 5, 50_000
+#: Fewest sampled documents with an n-gram of a model.
+LEAST_DOCUMENTS = 5
 #: The hinge loss' weight, and passes over the sample.
 COST, PASSES = 1.0, 20
 #: Words whose form a task remembers before it starts afresh.
@@ -36,12 +36,14 @@ REMEMBERED_WORDS = 500_000
 
 REPEATED, LINE = "=", "/"
 _lower, _upper, _digits = re.compile(r"[^\W\d_A-Z]+"), re.compile(r"[A-Z]+"), re.compile(r"\d+")
+#: Up to four characters that come more than three times in a row.
+_again = re.compile(r"(.{1,4}?)\1{3,}")
 
 
 def word_form(word: str) -> str:
-    """``a`` for lower-case letters, ``A`` for a capital, ``AA`` for several, ``0`` for digits; at most eight characters."""
+    """``a`` for lower-case letters, ``A`` for a capital, ``AA`` for several, ``0`` for digits; what repeats is kept three times."""
     word = _upper.sub(lambda m: "A" if len(m[0]) == 1 else "AA", word)
-    return _digits.sub("0", _lower.sub("a", word))[:8]
+    return _again.sub(r"\1\1\1", _digits.sub("0", _lower.sub("a", word)))
 
 
 class Grams:
@@ -128,11 +130,11 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityM
     good, bad = counts.get(1, 0), counts.get(0, 0)
     if not good or not bad:
         return QualityModel({}, 1.0)
-    seen = (
+    # Their number is bounded by the sample.
+    seen = sorted(
         sample.select("label", F.explode("grams").alias("gram")).groupBy("gram")
         .agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad"))
-        .where(F.col("good") + F.col("bad") >= LEAST_DOCUMENTS)
-        .orderBy(F.desc(F.col("good") + F.col("bad")), "gram").limit(MOST_GRAMS).collect())
+        .where(F.col("good") + F.col("bad") >= LEAST_DOCUMENTS).collect())
     ratios = np.log([(r.good + 1) / (good + 2) for r in seen]) - np.log([(r.bad + 1) / (bad + 2) for r in seen])
     places = {r.gram: i for i, r in enumerate(seen)}
     found, signs = [], []

@@ -35,8 +35,8 @@ from cohortlake.sources.tables import read_table
 TOXIC_SCORE = 0.7
 #: Shortest word beginning in the lexicon, and the longest one tried.
 STEM_LETTERS = (4, 8)
-#: Least log-odds and log-likelihood ratio of a candidate for the lexicon, and the most candidates.
-LEAST_WEIGHT, LEAST_EVIDENCE, MOST_CANDIDATES = 3.0, 14.0, 20_000
+#: Least log-odds and log-likelihood ratio of a candidate for the lexicon.
+LEAST_WEIGHT, LEAST_EVIDENCE = 3.0, 14.0
 #: What a toxic document still counts for each entry already chosen from it, and the least count of an entry.
 EXPLAINED, LEAST_DOCUMENTS = 0.25, 1.5
 
@@ -154,8 +154,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Toxicity
     evidence = 2 * (surprise(F.col("toxic"), total * share) + surprise(F.col("clean"), total * (1 - share)))
     candidates = {r.form: r.weight for r in (
         seen.where("toxic > 0").select("form", weight.alias("weight"), evidence.alias("evidence"))
-        .where((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") >= LEAST_EVIDENCE))
-        .orderBy(F.desc("evidence"), "form").limit(MOST_CANDIDATES).collect())} if toxic and clean else {}
+        .where((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") >= LEAST_EVIDENCE)).collect())} if toxic and clean else {}
 
     def forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

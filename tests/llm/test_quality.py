@@ -6,6 +6,7 @@ from cohortlake.llm import quality
 
 def test_forms_and_repeats():
     assert [quality.word_form(w) for w in ("word", "Word,", "WORD!!", "x9.5", "é|", "&&&")] == ["a", "Aa,", "AA!!", "a0.0", "a|", "&&&"]
+    assert quality.word_form("a-1/b-2/" * 9 + "End") == "a-0/a-0/a-0/Aa" and quality.word_form("http://some.site/Page") == "a://a.a/Aa"
     grams = quality.Grams()
     assert ("a", "=", "=") in grams("so so so") and ("a", "/") in grams("so") and grams("") == {"/"}
 
