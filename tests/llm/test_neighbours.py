@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 
 from cohortlake.llm import neighbours
@@ -57,6 +59,23 @@ def test_repeated_rows_take_no_places(spark):
     assert {q: len({v for v, _ in found}) for q, found in got.items()} == {0: 20, 20: 20, 40: 20}
 
 
+def test_searching_costs_less_than_plain_products():
+    vectors, ids = np.random.default_rng(8).standard_normal((20_000, 64)), np.arange(20_000)
+    asked = ids[::100]
+    started = time.thread_time()
+    for query in asked:
+        np.argpartition((vectors * vectors[query]).sum(axis=1), -20)
+    products = time.thread_time() - started
+    started = time.thread_time()
+    found = neighbours.searched(ids, vectors, asked, vectors[asked], np.linalg.norm(vectors, axis=1).max(), 20)
+    assert time.thread_time() - started < products
+    got = {}
+    for query, vector, score in zip(*(part.tolist() for part in found)):
+        got.setdefault(query, []).append((vector, score))
+    rows = list(enumerate(vectors))
+    assert recall(got, plain(rows, [rows[i] for i in asked[:50]])) >= 0.9
+
+
 def test_embeddings_job(spark, small):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{small}/embeddings.parquet").collect()]
     want = plain(rows, [r for r in rows if r[0] % 20 == 0])
