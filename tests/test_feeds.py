@@ -131,3 +131,10 @@ def test_event_logs_match_sql(spark, odd, tmp_path):
     from tests.conftest import assert_same, duck
     _write_logs(read_table(spark, odd, "app_events"), f"{tmp_path}/logs")
     assert_same(feeds.load_event_logs(spark, f"{tmp_path}/logs", f"{tmp_path}/table"), duck(odd), feeds.APP_EVENT_LOG_LOAD_SQL)
+
+
+def test_tasks_that_compare_log_rows_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "ROWS_TOGETHER", 500)
+    rows = spark.range(20_000).select((F.col("id") % 10_000).alias("id"), F.when(F.col("id") % 2 == 0, "phone").alias("model")).coalesce(1)
+    sizes = feeds.rows_once(rows, 20_000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 10_000 and max(r["count"] for r in sizes) < 500
