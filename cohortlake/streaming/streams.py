@@ -15,8 +15,8 @@ from cohortlake.plans.installs import empty_install_target, install_attributes,
 from cohortlake.plans.querylog import flatten_query_log
 from cohortlake.plans.subscriptions import subscription_events
 from cohortlake.session import work_dir
-from cohortlake.sources.parts import merge_parts, part_folders, read_parts
-from cohortlake.sources.sinks import current_version, version_label
+from cohortlake.sources.parts import merged_index, part_folders, read_parts
+from cohortlake.sources.sinks import current_version, version_label, write_version
 from cohortlake.sources.tables import table_path
 
 
@@ -76,10 +76,11 @@ def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return read_parts(spark, table_dir, schema, "part").drop("part")
 
 
-def _versioned_batch(spark: SparkSession, table_dir: str, batch_id: int, apply: Callable[[str], None]) -> None:
-    """Call ``apply`` with the batch's label, unless the batch is already in the table."""
-    if batch_id > last_batch(spark, table_dir)[0]:
-        apply(str(batch_id))
+def _versioned_batch(spark: SparkSession, table_dir: str, batch_id: int, update: Callable[[DataFrame | None], DataFrame]) -> None:
+    """Write what ``update`` makes of the current version (None before the first) as the batch's, unless the batch is already in the table."""
+    last, path = last_batch(spark, table_dir)
+    if batch_id > last:
+        write_version(spark, update(spark.read.parquet(path) if path else None), table_dir, str(batch_id))
 
 
 def install_dimension_stream(spark: SparkSession, events_path: str, table_dir: str, checkpoint: str,
@@ -96,9 +97,9 @@ def install_dimension_stream(spark: SparkSession, events_path: str, table_dir: s
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        _versioned_batch(spark, table_dir, batch_id, lambda label: merge_parts(
+        _versioned_batch(spark, table_dir, batch_id, lambda _: merged_index(
             spark, install_attributes(batch), ["device_vendor_id"], table_dir,
-            lambda stored, stage: merge_installs(stored, stage, now), empty_install_target(spark).schema, label))
+            lambda stored, stage: merge_installs(stored, stage, now), empty_install_target(spark).schema))
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -117,9 +118,9 @@ def latest_report_stream(spark: SparkSession, reports_path: str, table_dir: str,
     reports = read_stream_table(spark, reports_path, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _versioned_batch(spark, table_dir, batch_id, lambda label: merge_parts(
+        _versioned_batch(spark, table_dir, batch_id, lambda _: merged_index(
             spark, dedup_reports(batch, level), ["feed", *LEVEL_KEYS[level]], table_dir,
-            lambda stored, stage: dedup_reports(stored.unionByName(stage), level), batch.schema, label))
+            lambda stored, stage: dedup_reports(stored.unionByName(stage), level), batch.schema))
 
     writer = reports.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
