@@ -203,35 +203,49 @@ class Network:
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
         table, bias = self.parts[:2]
-        total = table[around[:, 0]]
+        total = table.take(around[:, 0], axis=0)
         for place in range(1, 2 * WINDOW):
-            total += table[around[:, place]]
-        return np.tanh(total + bias)
+            total += table.take(around[:, place], axis=0)
+        total += bias
+        return np.tanh(total, out=total)
+
+    def class_scores(self, hidden: np.ndarray) -> np.ndarray:
+        scores = hidden @ self.parts[2]
+        scores += self.parts[3]
+        return scores
+
+    def group_scores(self, hidden: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        scores = hidden @ self.parts[4]
+        scores += self.within.take(classes, axis=0)
+        return scores
 
     def log_probabilities(self, around: np.ndarray, of: np.ndarray) -> np.ndarray:
         """Log-probability of cell ``of`` in each gap: that of its class, and of its group within the class."""
         hidden, (classes, groups) = self.hidden(around), np.divmod(of, GROUPS)
-        found = _chosen(hidden @ self.parts[2] + self.parts[3], classes)
+        found = _chosen(self.class_scores(hidden), classes)
         several = np.flatnonzero(self.several[classes])
-        found[several] += _chosen(hidden[several] @ self.parts[4] + self.within[classes[several]], groups[several])
+        found[several] += _chosen(self.group_scores(hidden.take(several, axis=0), classes[several]), groups[several])
         return found
 
     def gradient(self, around: np.ndarray, of: np.ndarray) -> np.ndarray:
         """Of the mean negative log-probability."""
         hidden, (classes, groups) = self.hidden(around), np.divmod(of, GROUPS)
-        wrong = _misses(hidden @ self.parts[2] + self.parts[3], classes) / np.float32(len(of))
-        back = wrong @ self.parts[2].T
+        wrong = _misses(self.class_scores(hidden), classes)
         several = np.flatnonzero(self.several[classes])
-        inside = _misses(hidden[several] @ self.parts[4] + self.within[classes[several]], groups[several]) / np.float32(len(of))
+        seen = hidden.take(several, axis=0)
+        inside = _misses(self.group_scores(seen, classes[several]), groups[several])
+        wrong /= np.float32(len(of))
+        inside /= np.float32(len(of))
+        back = wrong @ self.parts[2].T
         back[several] += inside @ self.parts[4].T
         back *= 1 - hidden ** 2
-        # Rows of the table that occur more than once are added up side by side.
-        rows = around.ravel()
+        # Rows of the table that occur more than once are added up side by side. Short numbers are sorted fastest.
+        rows = around.ravel().astype(np.uint16)
         order = np.argsort(rows, kind="stable")
-        first = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        first = np.flatnonzero(np.diff(rows[order].astype(np.int64), prepend=-1))
         table = np.zeros(self.shapes[0], np.float32)
-        table[rows[order[first]]] = np.add.reduceat(back[order // (2 * WINDOW)], first, axis=0)
-        return np.concatenate([table.ravel(), back.sum(axis=0), (hidden.T @ wrong).ravel(), wrong.sum(axis=0), (hidden[several].T @ inside).ravel()])
+        table[rows[order[first]]] = np.add.reduceat(back.take(order // (2 * WINDOW), axis=0), first, axis=0)
+        return np.concatenate([table.ravel(), back.sum(axis=0), (hidden.T @ wrong).ravel(), wrong.sum(axis=0), (seen.T @ inside).ravel()])
 
 
 def _chosen(scores: np.ndarray, of: np.ndarray) -> np.ndarray:

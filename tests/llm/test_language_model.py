@@ -20,6 +20,17 @@ def test_gradient_equals_differences():
         assert (loss(network.flat + step) - loss(network.flat - step)) / 2e-2 == pytest.approx(change[i], rel=0.05, abs=1e-4)
 
 
+def test_every_place_around_a_gap_learns_alike():
+    rng = np.random.default_rng(2)
+    within = np.full((lm.CLASSES, lm.GROUPS), -np.log(lm.GROUPS), np.float32)
+    # The last contexts of each place have the largest row numbers of the table.
+    around = rng.integers(lm.CONTEXTS - 3, lm.CONTEXTS, (500, 2 * lm.WINDOW)) + np.arange(2 * lm.WINDOW) * lm.CONTEXTS
+    change = lm.Network(lm.Network.new(within).gradient(around, rng.integers(0, lm.CLASSES * lm.GROUPS, 500)), within)
+    table, bias = change.parts[:2]
+    for place in table.reshape(2 * lm.WINDOW, lm.CONTEXTS, lm.HIDDEN):
+        assert not place[:-3].any() and place.sum(axis=0) == pytest.approx(bias, abs=1e-5)
+
+
 def sentence(rng):
     return " ".join(f"the {rng.choice(['red', 'blue', 'old'])} {rng.choice(['cat', 'dog', 'fox'])} will {rng.choice(['eat', 'see'])} a {rng.choice(['fish', 'bird'])} ." for _ in range(6))
 
