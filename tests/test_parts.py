@@ -25,6 +25,21 @@ def test_only_changed_parts_are_written(spark, tmp_path):
     assert spark_rows(read_parts(spark, table, old.schema, "day")) == [(1, "2025-01-01", 1), (9, "2025-01-02", 5)]
 
 
+def test_written_rows_are_not_read_again(spark, tmp_path):
+    bus, plans = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+    bus.waitUntilEmpty()
+    before = {plans.executionsList().apply(i).executionId() for i in range(plans.executionsList().size())}
+    rows = spark.createDataFrame([(1, 3), (1, 3), (2, 4), (None, 4)], "k int, part int")
+    replace_parts(spark, rows, str(tmp_path), "part")
+    bus.waitUntilEmpty()
+    new = [e.physicalPlanDescription() for e in map(plans.executionsList().apply, range(plans.executionsList().size())) if e.executionId() not in before]
+    assert new and not any("Scan parquet" in plan and "/data/written=" in plan for plan in new)
+    assert set(part_folders(spark, str(tmp_path))) == {"3", "4"}
+    assert spark_rows(read_parts(spark, str(tmp_path), rows.schema, "part")) == spark_rows(rows)
+    replace_parts(spark, rows.where("part > 4"), str(tmp_path), "part", {"3"})  # no rows at all
+    assert set(part_folders(spark, str(tmp_path))) == {"4"}
+
+
 def _reports(spark):
     """Made-up reports with the values that files most easily damage."""
     schema = ("level string, date date, orgId bigint, app struct<appName: string>, campaignId bigint, campaignName string, "
