session_event_flow: shuffle the steps of sessions once instead of twice

Symptom: the report on what follows what in a session shuffled its steps three times, though only its last tables are small.
Evidence: on 2.7 million events the profiler counted 379 MB shuffled in 5 exchanges and 226 CPU seconds a GB. The first exchange only removed repeated steps, the second dealt the same rows out again by session.
Fix: repeated steps stand side by side once a session is in order, so the window that finds the next step now also drops them. No table is broadcast.
Effect: at 1 GB of input CPU 552 -> 383 s, shuffle 4.21 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 2045 -> 1504 s, shuffle 25.83 -> 16.24 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 477 -> 355 s, shuffle 3.87 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -56,11 +56,12 @@ def session_event_flow(events: DataFrame) -> DataFrame:
     for other, one in ALIASES["event"].items():
         name = F.when(name == other, one).otherwise(name)
     session = ["app", "device_vendor_id", "session_id"]
-    steps = events.where("device_vendor_id is not null and session_id is not null").select(*session, "event_time", name.alias("event_name")).distinct()
-    order = Window.partitionBy(*session).orderBy("event_time", "event_name")
-    following = steps.select(
-        "app", "device_vendor_id", "event_name", F.lead("event_name").over(order).alias("next_event"),
-        (F.unix_micros(F.lead("event_time").over(order).cast("timestamp")) - F.unix_micros(F.col("event_time").cast("timestamp"))).alias("micros"))
+    steps = events.where("device_vendor_id is not null and session_id is not null").select(*session, "event_time", name.alias("event_name"))
+    # Copies of a step stand side by side in a session's order. Only the last one is followed by another step, so no shuffle is needed to drop the others.
+    step = F.struct("event_time", "event_name")
+    following = steps.withColumn("next", F.lead(step).over(Window.partitionBy(*session).orderBy("event_time", "event_name"))).where(~F.col("next").eqNullSafe(step)).select(
+        "app", "device_vendor_id", "event_name", F.col("next.event_name").alias("next_event"),
+        (F.unix_micros(F.col("next.event_time").cast("timestamp")) - F.unix_micros(F.col("event_time").cast("timestamp"))).alias("micros"))
     # One row per device first, so that the distinct devices need no second copy of every step.
     per_device = following.groupBy("app", "event_name", "next_event", "device_vendor_id").agg(F.count("*").alias("steps"), F.sum("micros").alias("micros"))
     flow = per_device.groupBy("app", "event_name", "next_event").agg(

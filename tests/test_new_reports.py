@@ -21,6 +21,21 @@ def test_matches_sql(spark, request, scale, job, sql):
     assert_same(job(spark, base), duck(base), sql)
 
 
+def test_flow_counts_copies_once_and_deals_sessions_out_once(spark):
+    # Made-up events: copies, a repeated name at another time, an alias, and missing times and names.
+    at = [dt.datetime(2025, 1, 1, 0, 0, second) for second in range(4)]
+    rows = [("a", "d", "s", at[0], "open"), ("a", "d", "s", at[1], "share_action"), ("a", "d", "s", at[1], "Share Action"), ("a", "d", "s", at[3], "share_action"),
+            ("a", "e", "s", None, None), ("a", "f", "s", None, "open"), ("a", None, "s", at[0], "open"), ("a", "d", None, at[0], "open")]
+    events = spark.createDataFrame(rows * 3, "app string, device_vendor_id string, session_id string, event_time timestamp_ntz, event_name string")
+    flow = activity.session_event_flow(events)
+    assert {tuple(r) for r in flow.collect()} == {
+        ("a", "open", "share_action", 1, 1, 0.5, 1.0), ("a", "open", None, 1, 1, 0.5, None), ("a", "share_action", "share_action", 1, 1, 0.5, 2.0),
+        ("a", "share_action", None, 1, 1, 0.5, None), ("a", None, None, 1, 1, 1.0, None)}
+    assert activity.session_event_flow(events.limit(0)).count() == 0
+    shuffles = [line for line in activity.session_event_flow(events)._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in line]
+    assert sum("session_id" in line for line in shuffles) == 1
+
+
 @pytest.mark.parametrize("scale", ["small", "odd"])
 def test_rolling_devices_are_close(spark, request, scale):
     base = request.getfixturevalue(scale)
