Packing: look up each distinct word of a batch once and keep marks apart from words

Symptom: packing documents spends nine tenths of its CPU time in Python, cutting texts into words and looking up their token ids.
Evidence: on 0.51 GB the profiler counted 371 CPU seconds a GB, of them 339 in Python. Every word of a text was looked up twice in a table of up to a million words, and "word", "word," and "word." were learnt as three words.
Fix: Arrow's own functions split the texts, separate marks from letters and list a batch's distinct words, so only those are looked up. New words skip the tokenizer's steps for white space and composed letters, which they don't need.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 489 -> 411 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3862 -> 2624 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.32 -> 13.32 GB, longest task 90 -> 63 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 270 -> 241 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,9 +18,10 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from cohortlake.llm.storage import saved
 from cohortlake.sources.tables import read_table
@@ -32,6 +33,9 @@ REMEMBERED_WORDS = 1_000_000
 
 _letters_and_rest = re.compile(r"[^\W\d_]+|[\W\d_]+").findall
 
+#: Where a letter meets an ASCII digit or mark other than the apostrophe, from either side; no token crosses these places.
+BORDERS = (r"([a-z])([!-&(-@\[-`{-~])", r"([!-&(-@\[-`{-~])([a-z])")
+
 
 class WordEncoder:
     """Ids of whole texts, tokenising each distinct word once.
@@ -45,6 +49,9 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Composed letters without white space need no other step before they are cut into pieces.
+        self.letter_tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.letter_tokenizer.normalizer = normalizers.Lowercase()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
@@ -52,14 +59,27 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
+        plain = pa.array(texts, pa.string())
         # Only A to Z are lowered here, so that a capital at a sentence's start makes no new word.
-        split = [(text if "<|" in text else text.encode().lower().decode()).split(" ") for text in texts]
+        split = pc.ascii_lower(plain)
+        for border in BORDERS:
+            split = pc.replace_substring_regex(split, border, r"\1 \2")
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(plain, "<|"), plain, split))
+        coded = words.flatten().dictionary_encode()
+        ids = pa.array(self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"").to_pylist()
+
+    def _ids(self, words: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        self._learn({word for words in split for word in words if word not in self.known})
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: set[str]) -> None:
+        ids = [self.known.get(word) for word in words]
+        new = [i for i, known in enumerate(ids) if known is None]
+        self._learn([words[i] for i in new])
+        for i in new:
+            ids[i] = self.known[words[i]]
+        return ids
+
+    def _learn(self, words: list[str]) -> None:
         runs: dict[str, None] = {}
         mixed: list[tuple[str, list[str]]] = []
         unsplit: list[str] = []
@@ -69,6 +89,8 @@ class WordEncoder:
             elif "'" in word or "<|" in word or not word.isascii() and (
                     len(word.lower()) != len(word) or not unicodedata.is_normalized("NFC", word)):
                 unsplit.append(word)
+            elif word.isalpha():
+                runs[word] = None
             else:
                 parts = _letters_and_rest(word)
                 mixed.append((word, parts))
@@ -76,7 +98,7 @@ class WordEncoder:
         letters = [run for run in runs if run.isalpha()]
         unsplit += [run for run in runs if not run.isalpha()]
         if letters:
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(self.letter_tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
             ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
             packed, start = ids.tobytes(), 0
             for run, end in zip(letters, ends.tolist(), strict=True):

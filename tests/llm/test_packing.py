@@ -1,4 +1,5 @@
 import binascii
+import random
 
 import numpy as np
 import pytest
@@ -40,6 +41,30 @@ def test_every_letter_alone_and_inside_a_word():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [encoding.ids for encoding in want]
 
 
+def _own_ids(texts):
+    tokenizer = Tokenizer.from_file(packing.word_tokenizer_path())
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def test_marks_beside_letters_make_no_new_words():
+    with open(packing.word_tokenizer_path(), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    texts = ["One two.\nOne, (two) one-two; two3 one...", "two! one"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == _own_ids(texts)
+    assert {word for word in encoder.known if any(c.isalpha() for c in word)} == {"one", "two"}
+
+
+def test_mixtures_of_letters_marks_and_spaces():
+    # Made-up strings of characters that meet in unusual ways.
+    parts = ["a", "B", "s", "t", "ll", "é", "e\u0301", "İ", "Σ", "ß", "漢", "'", "’", ",", ".", "=", "\u0338", "\u0301", "<", "|", "<|", "|>", "<|endoftext|>",
+             "_", "-", "^", "`", "~", "{", "0", "7", "½", "Ⅷ", " ", "\n", "\t", "\x1f", "\x85", "\xa0", "\u2028", "🙂", "\u200d", "\0"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
+    with open(packing.word_tokenizer_path(), encoding="utf-8") as file:
+        got = packing.WordEncoder(file.read()).encode(texts)
+    assert [(text, np.frombuffer(ids, "<u4").tolist()) for text, ids in zip(texts, got)] == list(zip(texts, _own_ids(texts)))
+
+
 def test_sequences_are_gapless_and_full(pieces):
     end = {}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
